@@ -38,12 +38,15 @@ class Percentiles:
     ``method="exact"`` interpolates linearly at ``(n - 1) p`` (100, 200, 300 at
     0.3 gives 160).  ``method="approx"`` uses Spark's approximate percentile,
     which returns an observed value (100 for the same input) and is cheaper
-    on very long series.
+    on very long series.  ``sample`` is an optional SQL condition choosing
+    the rows the percentile is taken from (for example a baseline period);
+    all rows are still compared against it.
     """
 
     probabilities: tuple[float, ...]
     method: str = "exact"
     accuracy: int = 10000
+    sample: str | None = None
 
     def __post_init__(self):
         if not self.probabilities:
@@ -72,11 +75,19 @@ class ThresholdTable:
     keys: tuple[str, ...] = ("lat", "lon")
 
 
+@dataclass(frozen=True)
+class ThresholdColumn:
+    """Thresholds already present on every row in column ``name``."""
+
+    name: str = "quant"
+
+
 def percentile_expr(value: str, spec: Percentiles) -> Column:
     probs = [float(p) for p in spec.probabilities]
+    v = F.col(value) if spec.sample is None else F.when(F.expr(spec.sample), F.col(value))
     if spec.method == "exact":
-        return F.percentile(F.col(value), probs)
-    return F.percentile_approx(F.col(value), probs, spec.accuracy)
+        return F.percentile(v, probs)
+    return F.percentile_approx(v, probs, spec.accuracy)
 
 
 def hot_days(daily: DataFrame, keys: Sequence[str], threshold, value: str = "value",
@@ -94,6 +105,8 @@ def hot_days(daily: DataFrame, keys: Sequence[str], threshold, value: str = "val
         df = daily.withColumn("_q", quants)
     elif isinstance(threshold, FixedThresholds):
         df = daily.withColumn("_q", F.array(*[F.lit(float(v)) for v in threshold.values]))
+    elif isinstance(threshold, ThresholdColumn):
+        df = daily.withColumn("_q", F.array(F.col(threshold.name).cast("double")))
     elif isinstance(threshold, ThresholdTable):
         tkeys = list(threshold.keys)
         table = threshold.table.select(*tkeys, F.array(F.col("quant").cast("double")).alias("_q"))
@@ -160,6 +173,15 @@ def add_group_ids(events: DataFrame, runs: DataFrame, series: Sequence[str],
         .drop("_offset")
 
 
+def run_table(runs: DataFrame, series: Sequence[str], order: str = "date") -> DataFrame:
+    """One row per run of hot days: ``run_seq``, ``start_date``, ``end_date``,
+    ``length``, ``mean_value``, ``max_value`` and the run's ``quant``."""
+    return runs.groupBy(*series, "run_seq").agg(
+        F.min(order).alias("start_date"), F.max(order).alias("end_date"),
+        F.count(F.lit(1)).alias("length"), F.avg("value").alias("mean_value"),
+        F.max("value").alias("max_value"), F.first("quant").alias("quant"))
+
+
 @dataclass
 class Detection:
     """Result of ``detect``: hot-day runs (checkpointed) and the series key."""
@@ -174,6 +196,14 @@ class Detection:
     def events_with_ids(self, order: Sequence[str], restart: Sequence[str] = ()) -> DataFrame:
         return add_group_ids(self.events(), self.runs, self.series, order, restart)
 
+    def run_list(self) -> DataFrame:
+        """All hot runs, any length (see ``run_table``)."""
+        return run_table(self.runs, self.series)
+
+    def event_list(self) -> DataFrame:
+        """Runs lasting at least the minimum duration."""
+        return self.run_list().where(F.col("length") >= self.min_duration)
+
 
 def detect(daily: DataFrame, keys: Sequence[str], threshold, min_duration: int = 3,
            calendar: str = "gregorian", combo: Sequence[str] = (),
