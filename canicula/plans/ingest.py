@@ -10,8 +10,6 @@ once.  Clean tables are Parquet partitioned by ``member_id``.
 
 from __future__ import annotations
 
-import datetime as _dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,19 +82,3 @@ def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, va
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     merged.write.mode("overwrite").partitionBy("member_id").parquet(clean_path)
     return spark.read.schema(schema).parquet(clean_path).select(*cols)
-
-
-def merge_late_corrections(spark: SparkSession, data_dir: str,
-                           cutoff: _dt.datetime = _dt.datetime(2024, 6, 1)) -> DataFrame:
-    """Build a clean temperature table from the rows loaded before ``cutoff``,
-    then merge everything loaded on or after it as a late delivery."""
-    run = new_run_path(spark, "merge-tmax")
-    source = table_path(data_dir, "tmax_daily")
-    raw = read_validated(spark, source, TMAX_SCHEMA)
-    early = raw.where(F.col("loaded_at") < F.lit(cutoff))
-    good, bad = clean_observations(early, "trefhtmx")
-    bad.write.mode("overwrite").parquet(f"{run}/quarantine")
-    resolve_latest(good, "trefhtmx").select(*[f.name for f in TMAX_SCHEMA.fields]) \
-        .write.mode("overwrite").partitionBy("member_id").parquet(f"{run}/clean")
-    delivery = raw.where(F.col("loaded_at") >= F.lit(cutoff))
-    return merge_delivery(spark, f"{run}/clean", delivery, "trefhtmx", f"{run}/quarantine")

@@ -52,3 +52,12 @@ def output_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
+
+
+def ship_code() -> None:
+    """Send this package's functions to Python workers by value, so that
+    pandas functions work on executors where the package is not installed."""
+    import canicula
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(canicula)
