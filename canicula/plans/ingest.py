@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from canicula.plans.quality import clean_observations
 from canicula.session import ensure_checkpoint_dir
 from canicula.sources.observations import latest_per_key
-from canicula.sources.sinks import new_run_path
+from canicula.sources.sinks import clustered, new_run_path
 from canicula.sources.tables import PRECIP_SCHEMA, TMAX_SCHEMA, read_validated, table_path
 
 KEY = ["member_id", "lat", "lon", "time"]
@@ -41,7 +41,7 @@ def ingest(spark: SparkSession, source: str, value_col: str, clean_path: str,
     good, bad = clean_observations(raw, value_col)
     bad.write.mode("overwrite").parquet(quarantine_path)
     clean = resolve_latest(good, value_col).select(*[f.name for f in schema.fields])
-    clean.write.mode("overwrite").partitionBy("member_id").parquet(clean_path)
+    clustered(clean, ["member_id"]).write.mode("overwrite").partitionBy("member_id").parquet(clean_path)
     return spark.read.schema(schema).parquet(clean_path).select(*[f.name for f in schema.fields])
 
 
@@ -80,5 +80,5 @@ def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, va
     merged = resolve_latest(current.unionByName(good), value_col).select(*cols)
     merged = merged.checkpoint(eager=True)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    merged.write.mode("overwrite").partitionBy("member_id").parquet(clean_path)
+    clustered(merged, ["member_id"]).write.mode("overwrite").partitionBy("member_id").parquet(clean_path)
     return spark.read.schema(schema).parquet(clean_path).select(*cols)

@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from canicula.sources.sinks import Workspace, new_run_path
+from canicula.sources.sinks import Workspace, clustered, new_run_path
 from canicula.sources.tables import read_table
 
 
@@ -33,7 +33,7 @@ def load_job_history(spark: SparkSession, data_dir: str, path: str | None = None
     out = jobs(spark, data_dir).withColumnRenamed("seconds", "elapsed_seconds") \
         .withColumn("start_date", F.to_date("start_time"))
     target = path or new_run_path(spark, "job-history")
-    out.write.mode("overwrite").partitionBy("start_date").parquet(target)
+    clustered(out, ["start_date"]).write.mode("overwrite").partitionBy("start_date").parquet(target)
     stored = spark.read.parquet(target)
     return stored.select("job_id", "status", "start_time", "end_time", "cpu_cost", "memory_cost",
                          "sql_text", "elapsed_seconds")

@@ -123,8 +123,10 @@ class ResultTable:
         return self
 
     def _aligned(self, df: DataFrame) -> DataFrame:
+        """Columns in table order and type, clustered by partition values."""
         cols = table_columns(self.layout)
-        return df.select(*[F.col(c).cast(t.lower()).alias(c) for c, t, _ in cols])
+        aligned = df.select(*[F.col(c).cast(t.lower()).alias(c) for c, t, _ in cols])
+        return clustered(aligned, partition_columns(self.layout))
 
     def append(self, df: DataFrame) -> None:
         """Append rows; a rerun appends again (rows double), like the
@@ -190,11 +192,18 @@ def new_run_path(spark: SparkSession, what: str) -> str:
     return f"{output_root(spark)}/{what}-{uuid.uuid4().hex[:12]}"
 
 
-def write_partitioned(df: DataFrame, path: str, partitions: Sequence[str], mode: str = "append") -> None:
-    """Write Parquet partitioned by ``partitions``.
+def clustered(df: DataFrame, partitions: Sequence[str]) -> DataFrame:
+    """Rows gathered by the values of ``partitions`` before a partitioned write.
 
-    The rebalance hint lets adaptive execution cluster rows by partition
-    values while splitting a partition that holds a large share of the rows,
-    so neither tiny files nor one overloaded writer task result.
+    Without it every task opens a file in every partition it holds rows of
+    (tasks x partitions small files).  The rebalance hint lets adaptive
+    execution gather each partition's rows in few tasks while splitting a
+    partition that holds a large share of the rows, so neither tiny files nor
+    one overloaded writer task result.
     """
-    df.hint("rebalance", *partitions).write.mode(mode).partitionBy(*partitions).parquet(path)
+    return df.hint("rebalance", *partitions)
+
+
+def write_partitioned(df: DataFrame, path: str, partitions: Sequence[str], mode: str = "append") -> None:
+    """Write Parquet partitioned by ``partitions``, clustered first."""
+    clustered(df, partitions).write.mode(mode).partitionBy(*partitions).parquet(path)
