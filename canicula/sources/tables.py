@@ -7,7 +7,10 @@ job must reject files whose columns or types differ.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TMAX_SCHEMA = T.StructType([
@@ -75,3 +78,51 @@ def read_observations(spark: SparkSession, data_dir: str, variable: str) -> Data
     if variable not in VARIABLE_TABLES:
         raise ValueError(f"unknown variable {variable!r}; known: {sorted(VARIABLE_TABLES)}")
     return read_table(spark, data_dir, VARIABLE_TABLES[variable])
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read CSV files with a header row into ``schema``.
+
+    Columns are bound by header name, not position; times are read as
+    ``YYYY-MM-DD HH:MM:SS`` (the export format of ``write_csv``).  A declared
+    schema avoids the extra pass over all files that type inference needs.
+    """
+    text = spark.read.option("header", True).csv(path)
+    missing = [f.name for f in schema.fields if f.name not in text.columns]
+    if missing:
+        raise ValueError(f"CSV at {path} lacks columns {missing}")
+    cols = []
+    for f in schema.fields:
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.TimestampNTZType, T.TimestampType)):
+            cols.append(F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(c.try_cast(f.dataType).alias(f.name))
+    return text.select(*cols)
+
+
+# Member columns of a wide extract: m001 ... m035, m101 ... m105.
+WIDE_MEMBER_COLUMN = re.compile(r"^m\d+$")
+
+
+def read_wide_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a wide extract delivered as a spreadsheet export: a header row
+    ``lat, lon, time, m001, ...`` and one row per cell and day.
+
+    Everything is read as text (no inference pass), then ``lat``, ``lon``
+    and the member columns become DOUBLE; a value that is not a number,
+    such as an empty field, becomes NULL and ``NaN`` stays NaN.  ``time``
+    stays text, because some deliveries hold dates the calendar does not
+    have; the jobs parse it leniently.
+    """
+    text = spark.read.option("header", True).csv(path)
+    for needed in ("lat", "lon", "time"):
+        if needed not in text.columns:
+            raise ValueError(f"wide CSV at {path} lacks column {needed!r}")
+    members = [c for c in text.columns if WIDE_MEMBER_COLUMN.match(c)]
+    if not members:
+        raise ValueError(f"wide CSV at {path} has no member columns (mNNN)")
+    return text.select(F.col("lat").try_cast("double").alias("lat"),
+                       F.col("lon").try_cast("double").alias("lon"),
+                       F.col("time").cast("string").alias("time"),
+                       *[F.col(c).try_cast("double").alias(c) for c in members])
