@@ -45,6 +45,30 @@ def cell_thresholds(spark: SparkSession, data_dir: str, p: float = 0.98) -> Data
     return series_percentiles(daily, [p]).select(*K, "quant", F.col("n").cast("long"))
 
 
+def member_threshold_spread(spark: SparkSession, data_dir: str, p: float = 0.98) -> DataFrame:
+    """Per cell, how much the members disagree on what "extreme" means: the
+    number of members with a threshold there, the lowest, highest, range,
+    mean and population standard deviation of their own exact percentiles
+    over 2006-2015, and the members holding the lowest and the highest
+    threshold (the smaller member id on a tie).
+
+    Two aggregates: one row per series, then one per cell; a cell has at most
+    one row per ensemble member, which bounds the second group.
+    """
+    per_series = cell_thresholds(spark, data_dir, p)
+    low = F.min(F.struct(F.col("quant").alias("q"), F.col("member_id").alias("m")))
+    high = F.max(F.struct(F.col("quant").alias("q"), (-F.col("member_id")).alias("m")))
+    return per_series.groupBy("lat", "lon").agg(
+        F.count(F.lit(1)).cast("long").alias("members"),
+        F.min("quant").alias("min_quant"),
+        F.max("quant").alias("max_quant"),
+        (F.max("quant") - F.min("quant")).alias("quant_range"),
+        F.avg("quant").alias("mean_quant"),
+        F.stddev_pop("quant").alias("std_quant"),
+        low["m"].cast("int").alias("coolest_member"),
+        (-high["m"]).cast("int").alias("warmest_member"))
+
+
 def approx_cell_thresholds(spark: SparkSession, data_dir: str, p: float = 0.98,
                            accuracy: int = 10000) -> DataFrame:
     """The cheaper approximate percentile: an observed value whose rank is
