@@ -10,9 +10,10 @@ The plan, for series keyed by ``keys`` (for example member, lat, lon):
    the same series is exactly one day earlier; a running sum of starts
    numbers the runs of each series 1, 2, ...;
 4. run lengths, the minimum-duration rule and per-series metrics are windows
-   over the same partitioning, so they add no exchange;
+   over the same partitioning, computed before the hot rows are
+   checkpointed, so they add no exchange;
 5. job-wide run ids (``group_id``) add a distributed prefix sum over one row
-   per series.
+   per series (the series' first hot day, which carries its run count).
 
 Several thresholds (a percentile sweep, a threshold sweep) are evaluated in
 the same pass: each hot (row, threshold) pair becomes one row tagged with the
@@ -145,15 +146,44 @@ def add_run_lengths(runs: DataFrame, series: Sequence[str]) -> DataFrame:
                            F.count(F.lit(1)).over(Window.partitionBy(*series, "run_seq")))
 
 
-def keep_events(runs: DataFrame, series: Sequence[str], min_duration: int) -> DataFrame:
-    """Keep days of runs lasting at least ``min_duration`` days and attach the
-    series metrics: ``frequence`` (events), ``total_duration`` (event days)
-    and ``mean_climate_index`` (mean value over all event days)."""
-    ev = add_run_lengths(runs, series).where(F.col("run_length") >= int(min_duration))
+# Columns ``annotate_runs`` adds to every hot row.
+RUN_ANNOTATIONS = ("run_length", "frequence", "total_duration", "mean_climate_index", "series_runs")
+
+
+def annotate_runs(runs: DataFrame, series: Sequence[str], min_duration: int) -> DataFrame:
+    """Add to every hot row its run's length and its series' metrics under the
+    minimum-duration rule: ``frequence`` (events), ``total_duration`` (event
+    days), ``mean_climate_index`` (mean value over all event days, NULL
+    without events) and ``series_runs`` (hot runs of any length).
+
+    The metrics are conditional aggregates over all hot rows of the series,
+    so they are windows on the partitioning ``number_runs`` already has and
+    need no exchange; filtering to events afterwards changes no value.
+    """
+    runs = runs.drop(*[c for c in RUN_ANNOTATIONS if c in runs.columns])
+    is_event = F.col("run_length") >= int(min_duration)
     sw = Window.partitionBy(*series)
-    return (ev.withColumn("frequence", F.sum("run_start").over(sw))
-              .withColumn("total_duration", F.count(F.lit(1)).over(sw))
-              .withColumn("mean_climate_index", F.avg("value").over(sw)))
+    return (add_run_lengths(runs, series)
+            .withColumn("frequence", F.sum(F.when(is_event, F.col("run_start")).otherwise(0)).over(sw))
+            .withColumn("total_duration", F.sum(F.when(is_event, 1).otherwise(0)).over(sw))
+            .withColumn("mean_climate_index", F.avg(F.when(is_event, F.col("value"))).over(sw))
+            .withColumn("series_runs", F.max("run_seq").over(sw)))
+
+
+def keep_events(runs: DataFrame, series: Sequence[str], min_duration: int) -> DataFrame:
+    """Keep days of runs lasting at least ``min_duration`` days, with the
+    run length and series metrics of ``annotate_runs``."""
+    return annotate_runs(runs, series, min_duration).where(F.col("run_length") >= int(min_duration))
+
+
+def series_run_counts(runs: DataFrame, series: Sequence[str]) -> DataFrame:
+    """One row per series with ``_runs``, its number of hot runs.  Annotated
+    runs give it without an aggregate: the series' first hot day (run 1,
+    first day) already carries the count."""
+    if "series_runs" in runs.columns:
+        first = (F.col("run_seq") == 1) & (F.col("run_start") == 1)
+        return runs.where(first).select(*series, F.col("series_runs").alias("_runs"))
+    return runs.groupBy(*series).agg(F.max("run_seq").alias("_runs"))
 
 
 def add_group_ids(events: DataFrame, runs: DataFrame, series: Sequence[str],
@@ -165,7 +195,7 @@ def add_group_ids(events: DataFrame, runs: DataFrame, series: Sequence[str],
     The rank is the number of runs in earlier series plus the run's number in
     its own series; the earlier-series count is a distributed prefix sum.
     """
-    per_series = runs.groupBy(*series).agg(F.max("run_seq").alias("_runs"))
+    per_series = series_run_counts(runs, series)
     offsets = exclusive_running_total(per_series, "_runs", order_by=list(order),
                                       restart_by=list(restart), out="_offset")
     return events.join(offsets.drop("_runs"), list(series), "inner") \
@@ -184,14 +214,16 @@ def run_table(runs: DataFrame, series: Sequence[str], order: str = "date") -> Da
 
 @dataclass
 class Detection:
-    """Result of ``detect``: hot-day runs (checkpointed) and the series key."""
+    """Result of ``detect``: hot-day runs annotated with run lengths and
+    series metrics (checkpointed), and the series key."""
 
     runs: DataFrame
     series: list[str]
     min_duration: int
 
     def events(self) -> DataFrame:
-        return keep_events(self.runs, self.series, self.min_duration)
+        """Days of runs lasting at least the minimum duration."""
+        return self.runs.where(F.col("run_length") >= self.min_duration)
 
     def events_with_ids(self, order: Sequence[str], restart: Sequence[str] = ()) -> DataFrame:
         return add_group_ids(self.events(), self.runs, self.series, order, restart)
@@ -208,7 +240,8 @@ class Detection:
 def detect(daily: DataFrame, keys: Sequence[str], threshold, min_duration: int = 3,
            calendar: str = "gregorian", combo: Sequence[str] = (),
            checkpoint: bool = True) -> Detection:
-    """Thresholds, hot days and numbered runs for series keyed by ``keys``.
+    """Thresholds, hot days, numbered runs, run lengths and series metrics
+    for series keyed by ``keys``.
 
     ``combo`` lists columns that already split the input into independent
     runs (for example ``event_kind``); they lead the series key together with
@@ -219,7 +252,7 @@ def detect(daily: DataFrame, keys: Sequence[str], threshold, min_duration: int =
     base_keys = [*combo, *keys]
     hot = hot_days(daily, base_keys, threshold)
     series = [*combo, "ci", *keys]
-    runs = number_runs(hot, series, calendar=calendar)
+    runs = annotate_runs(number_runs(hot, series, calendar=calendar), series, min_duration)
     if checkpoint:
         runs = runs.checkpoint(eager=True)
     return Detection(runs=runs, series=series, min_duration=int(min_duration))
