@@ -70,10 +70,18 @@ class FixedThresholds:
 class ThresholdTable:
     """Thresholds supplied per series in a DataFrame with the series keys and
     a ``quant`` column.  Keys must be unique; a series without a row gets no
-    events."""
+    events.
+
+    With ``index`` the table holds up to ``count`` thresholds per series, one
+    per value 0, 1, ... of that column (keys and index unique); they are
+    evaluated in one pass like the probabilities of a percentile sweep, and
+    a missing (series, index) pair gives that index no events.
+    """
 
     table: DataFrame = field(compare=False)
     keys: tuple[str, ...] = ("lat", "lon")
+    index: str | None = None
+    count: int = 1
 
 
 @dataclass(frozen=True)
@@ -110,7 +118,14 @@ def hot_days(daily: DataFrame, keys: Sequence[str], threshold, value: str = "val
         df = daily.withColumn("_q", F.array(F.col(threshold.name).cast("double")))
     elif isinstance(threshold, ThresholdTable):
         tkeys = list(threshold.keys)
-        table = threshold.table.select(*tkeys, F.array(F.col("quant").cast("double")).alias("_q"))
+        if threshold.index is None:
+            table = threshold.table.select(*tkeys, F.array(F.col("quant").cast("double")).alias("_q"))
+        else:
+            # At most ``count`` entries per series, so the map is bounded.
+            entries = F.struct(F.col(threshold.index).cast("int"), F.col("quant").cast("double"))
+            per = threshold.table.groupBy(*tkeys).agg(F.map_from_entries(F.collect_list(entries)).alias("_m"))
+            positions = F.sequence(F.lit(0), F.lit(int(threshold.count) - 1))
+            table = per.select(*tkeys, F.transform(positions, lambda i: F.col("_m")[i]).alias("_q"))
         df = daily.join(table, tkeys, "inner")
     else:
         raise TypeError(f"unsupported threshold {threshold!r}")

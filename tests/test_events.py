@@ -6,7 +6,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from canicula.operators.events import FixedThresholds, Percentiles, detect
+from canicula.operators.events import FixedThresholds, Percentiles, ThresholdTable, detect
 from canicula.plans.config import expand_members, expand_values, parse_config, ConfigError
 from canicula.plans.extremes import find_extremes
 from canicula.plans.summaries import series_metrics
@@ -56,6 +56,25 @@ def test_percentile_cases(spark):
     assert {(lon, g, q) for lon, _, g, _, q in high} == {(120.0, 2, 40.0)}
 
 
+def test_indexed_threshold_table_matches_separate_runs(spark):
+    daily = two_cells(spark)
+    schema = "lat DOUBLE, lon DOUBLE, ci INT, quant DOUBLE"
+    # Cell 120 has no threshold at index 1, so it gets no events there.
+    table = spark.createDataFrame([(30.0, 110.0, 0, 35.0), (30.0, 120.0, 0, 38.0),
+                                   (30.0, 110.0, 1, 30.0)], schema)
+    both = find_extremes(daily, ThresholdTable(table, keys=("lat", "lon"), index="ci", count=2))
+    cols = ["ci", "lon", "time_list", "quant", "group_id", "single_event_dur", "frequence", "total_duration"]
+    got = sorted(both.select(*cols).collect())
+    expected = []
+    for i in (0, 1):
+        one = table.where(F.col("ci") == i).drop("ci")
+        ev = find_extremes(daily, ThresholdTable(one, keys=("lat", "lon"))).withColumn("ci", F.lit(i))
+        expected += ev.select(*cols).collect()
+    assert got == sorted(expected)
+    assert {r.ci for r in got} == {0, 1}
+    assert not [r for r in got if r.ci == 1 and r.lon == 120.0]
+
+
 def test_cell_metrics_rates(spark):
     det = detect(two_cells(spark), ["member_id", "lat", "lon"], FixedThresholds((35.0,)))
     from canicula.operators.events import keep_events
