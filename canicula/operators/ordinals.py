@@ -1,11 +1,12 @@
 """Distributed running totals over a global order.
 
-Reference-style run ids number every run of a whole job in key order, which
+Job-wide run ids number every run of a whole job in key order, which
 is a prefix sum over one row per series.  A window without ``PARTITION BY``
 would run that sum in a single task; instead the rows are range-partitioned
 on the order, each partition sums locally, and the partition totals (one row
 per partition, a size fixed by the partition count) are broadcast back as
-offsets.
+offsets.  With restart groups, the partition totals are kept per group, so each
+group's sum starts from zero without a second pass.
 """
 
 from __future__ import annotations
@@ -29,23 +30,22 @@ def exclusive_running_total(df: DataFrame, weight: str, order_by: Sequence[str],
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [*restart_by, *order_by]
+    group = list(restart_by)
+    keys = [*group, *order_by]
     ranged = (df.repartitionByRange(n, *keys)
               .withColumn("_pid", F.spark_partition_id())
               .checkpoint(eager=True))
-    before = Window.partitionBy("_pid").orderBy(*keys) \
+    before = Window.partitionBy("_pid", *group).orderBy(*order_by) \
         .rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
-    # One row per partition: the broadcast side is bounded by the partition count.
-    totals = ranged.groupBy("_pid").agg(F.sum(weight).alias("_total"))
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("_pid", F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base"))
-    result = local.join(F.broadcast(bases), "_pid", "inner") \
+    # One row per partition and group.  The input is range partitioned with
+    # the group leading, so each group covers a contiguous run of partitions
+    # and there are at most partitions + groups rows: the broadcast side is
+    # bounded by the partition count and the number of groups, not the data.
+    totals = ranged.groupBy("_pid", *group).agg(F.sum(weight).alias("_total"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select("_pid", *group,
+                          F.coalesce(F.sum("_total").over(earlier), F.lit(0)).alias("_base"))
+    return local.join(F.broadcast(bases), ["_pid", *group], "inner") \
         .withColumn(out, (F.col("_base") + F.col("_local")).cast("long")) \
         .drop("_pid", "_local", "_base")
-    if restart_by:
-        # Each group starts where its first row starts in the global order.
-        firsts = result.groupBy(*restart_by).agg(F.min(out).alias("_first"))
-        result = result.join(firsts, list(restart_by), "inner") \
-            .withColumn(out, F.col(out) - F.col("_first")).drop("_first")
-    return result

@@ -1,6 +1,6 @@
 """Event-day jobs: one DataFrame plan per question, all sharing ``detect``.
 
-Every job returns one row per event day with the reference result layout:
+Every job returns one row per event day in the event-day result layout:
 the value and threshold of the day, the series' event count, event days and
 mean event value, the event's own length, and a job-wide run id.
 """
