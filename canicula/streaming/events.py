@@ -2,12 +2,14 @@
 
 Each micro-batch is first upserted into a clean daily table (latest load
 per key wins, so late corrections can arrive in any order).  Events of the
-members the batch touched are then recomputed from the clean table and
-appended under the batch id, and the batch id is logged for those members.
-Readers take, per member, the events of the latest batch that touched it,
-so a late row can extend, split, join or remove events.  The event store is
-append-only: progress lives in the stream checkpoint, and a replayed batch
-only appends identical rows, which readers collapse.
+series (member and cell) the batch touched are then recomputed from the
+clean table and appended under the batch id, and the batch id is logged for
+those series.  Readers take, per series, the events of the latest batch
+that touched it, so a late row can extend, split, join or remove events.
+The work of a batch grows with the series it touches, not with the whole
+history of its members.  The event store is append-only: progress lives in
+the stream checkpoint, and a replayed batch only appends identical rows,
+which readers collapse.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from canicula.operators.events import FixedThresholds, detect
 from canicula.session import ensure_checkpoint_dir
 from canicula.sources.observations import SERIES_KEYS
+from canicula.sources.sinks import clustered
 from canicula.sources.tables import TMAX_SCHEMA
 from canicula.streaming.ingest import upsert_batch
 
@@ -30,7 +33,8 @@ def events_of(clean: DataFrame, threshold: float, min_duration: int) -> DataFram
         .groupBy(*K, "date").agg(F.max(F.struct("loaded_at", "trefhtmx", "time")).alias("r")) \
         .select(*K, "date", F.col("r.time").alias("time"), F.col("r.trefhtmx").alias("value")) \
         .where(F.col("value").isNotNull())
-    det = detect(daily, K, FixedThresholds((float(threshold),)), min_duration=min_duration)
+    det = detect(daily, K, FixedThresholds((float(threshold),)), min_duration=min_duration,
+                 checkpoint=False)
     return det.event_list().select(*K, "start_date", "end_date",
                                    F.col("length").cast("int").alias("duration"), "mean_value")
 
@@ -46,10 +50,12 @@ def start_event_stream(spark: SparkSession, source_dir: str, clean_path: str, ev
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         upsert_batch(spark, batch, "trefhtmx", clean_path, quarantine_path, batch_id)
-        touched = batch.select("member_id").distinct()
-        clean = spark.read.schema(TMAX_SCHEMA).parquet(clean_path).join(touched, "member_id", "left_semi")
+        keys_present = F.col("member_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
+        touched = batch.where(keys_present).select(*K).distinct()
+        clean = spark.read.schema(TMAX_SCHEMA).parquet(clean_path).join(touched, K, "left_semi")
         ev = events_of(clean, threshold, min_duration).withColumn("batch_id", F.lit(int(batch_id)))
-        ev.write.mode("append").partitionBy("member_id").parquet(f"{events_path}/events")
+        clustered(ev, ["member_id"]).write.mode("append").partitionBy("member_id") \
+            .parquet(f"{events_path}/events")
         touched.withColumn("batch_id", F.lit(int(batch_id))) \
             .write.mode("append").parquet(f"{events_path}/touched")
         batch.unpersist()
@@ -62,9 +68,9 @@ def start_event_stream(spark: SparkSession, source_dir: str, clean_path: str, ev
 
 
 def read_events(spark: SparkSession, events_path: str) -> DataFrame:
-    """Current events: per member, those of the latest batch that touched it."""
-    latest = spark.read.parquet(f"{events_path}/touched").groupBy("member_id") \
+    """Current events: per series, those of the latest batch that touched it."""
+    latest = spark.read.parquet(f"{events_path}/touched").groupBy(*K) \
         .agg(F.max("batch_id").alias("batch_id"))
     ev = spark.read.parquet(f"{events_path}/events")
-    return ev.join(latest, ["member_id", "batch_id"], "left_semi") \
+    return ev.join(latest, [*K, "batch_id"], "left_semi") \
         .select(*K, "start_date", "end_date", "duration", "mean_value").distinct()
