@@ -5,7 +5,9 @@ Rules: the file must have the declared schema; rows with a NULL or
 out-of-range key are quarantined with a reason; NaN and fill values become
 NULL; per member, cell and time the latest-loaded row wins (tie: larger
 value, NULL lowest), so input order never matters and exact repeats count
-once.  Clean tables are Parquet partitioned by ``member_id``.
+once.  Clean tables are Parquet partitioned by ``member_id`` and the year of
+``time``, so a late delivery rewrites only the (member, year) partitions it
+touches, not a member's whole history.
 """
 
 from __future__ import annotations
@@ -21,6 +23,22 @@ from canicula.sources.tables import PRECIP_SCHEMA, TMAX_SCHEMA, read_validated,
 
 KEY = ["member_id", "lat", "lon", "time"]
 SCHEMAS = {"trefhtmx": TMAX_SCHEMA, "prect": PRECIP_SCHEMA}
+CLEAN_PARTITIONS = ["member_id", "year"]
+
+
+def write_clean(clean: DataFrame, clean_path: str) -> None:
+    """Write clean rows partitioned by member and year, replacing the
+    partitions written (all of them unless dynamic partition overwrite is
+    set)."""
+    with_year = clean.withColumn("year", F.year("time"))
+    clustered(with_year, CLEAN_PARTITIONS).write.mode("overwrite") \
+        .partitionBy(*CLEAN_PARTITIONS).parquet(clean_path)
+
+
+def read_clean(spark: SparkSession, clean_path: str, schema) -> DataFrame:
+    """A clean table with exactly the declared columns (the year partition
+    column left out)."""
+    return spark.read.schema(schema).parquet(clean_path).select(*[f.name for f in schema.fields])
 
 
 def resolve_latest(good: DataFrame, value_col: str) -> DataFrame:
@@ -41,8 +59,8 @@ def ingest(spark: SparkSession, source: str, value_col: str, clean_path: str,
     good, bad = clean_observations(raw, value_col)
     bad.write.mode("overwrite").parquet(quarantine_path)
     clean = resolve_latest(good, value_col).select(*[f.name for f in schema.fields])
-    clustered(clean, ["member_id"]).write.mode("overwrite").partitionBy("member_id").parquet(clean_path)
-    return spark.read.schema(schema).parquet(clean_path).select(*[f.name for f in schema.fields])
+    write_clean(clean, clean_path)
+    return read_clean(spark, clean_path, schema)
 
 
 def ingest_tmax_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,8 +81,8 @@ def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, va
                    quarantine_path: str) -> DataFrame:
     """Upsert a delivery of raw rows into a clean table in place, by key.
 
-    Only the member partitions the delivery touches are rewritten (dynamic
-    partition overwrite); a key present in both keeps the later load; new
+    Only the (member, year) partitions the delivery touches are rewritten
+    (dynamic partition overwrite); a key present in both keeps the later load; new
     keys are inserted; nothing is deleted.  The merged partitions are
     checkpointed before the overwrite, so the job never reads files it is
     replacing, and merging the same delivery again changes nothing.
@@ -74,11 +92,12 @@ def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, va
     cols = [f.name for f in schema.fields]
     good, bad = clean_observations(delivery.select(*cols), value_col)
     bad.write.mode("append").parquet(quarantine_path)
+    # Joining on the partition columns lets the scan skip untouched partitions.
     table = spark.read.schema(schema).parquet(clean_path)
-    touched = good.select("member_id").distinct()
-    current = table.join(touched, "member_id", "left_semi")
+    touched = good.select("member_id", F.year("time").alias("year")).distinct()
+    current = table.join(touched, CLEAN_PARTITIONS, "left_semi").select(*cols)
     merged = resolve_latest(current.unionByName(good), value_col).select(*cols)
     merged = merged.checkpoint(eager=True)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    clustered(merged, ["member_id"]).write.mode("overwrite").partitionBy("member_id").parquet(clean_path)
-    return spark.read.schema(schema).parquet(clean_path).select(*cols)
+    write_clean(merged, clean_path)
+    return read_clean(spark, clean_path, schema)

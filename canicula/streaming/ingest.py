@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from canicula.plans.ingest import SCHEMAS, merge_delivery, resolve_latest
+from canicula.plans.ingest import SCHEMAS, merge_delivery, resolve_latest, write_clean
 from canicula.plans.quality import clean_observations
-from canicula.sources.sinks import clustered
 
 
 def _path_exists(spark: SparkSession, path: str) -> bool:
@@ -34,8 +33,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, value_col: str, clean_pa
     if not _path_exists(spark, clean_path):
         good, bad = clean_observations(batch.select(*cols), value_col)
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        clean = resolve_latest(good, value_col).select(*cols)
-        clustered(clean, ["member_id"]).write.mode("overwrite").partitionBy("member_id").parquet(clean_path)
+        write_clean(resolve_latest(good, value_col).select(*cols), clean_path)
         return
     merge_delivery(spark, clean_path, batch, value_col, f"{quarantine_path}/batch={batch_id}")
 
