@@ -84,6 +84,29 @@ def test_cell_metrics_rates(spark):
     assert m[110.0].annual_duration == pytest.approx(0.3)
 
 
+def test_series_metrics_from_annotated_runs(spark):
+    from canicula.operators.events import keep_events
+    from canicula.plans.summaries import detected_series_metrics
+    # Three cells: runs broken by a missing day and by a NULL value, and one
+    # cell whose hot days never last three days (no event, so no row).
+    vals = {110.0: [36, 36, 36, None, 36, 36, 36, 36, 30, 36],
+            120.0: [36, 36, 30, 36, 36, 30, 36, 30, 30, 30],
+            130.0: [40, 41, 42, 43, 30, 39, 39, 39, 39, 39]}
+    rows = [(1, 30.0, lon, day(i + 1), None if v is None else float(v), LOAD)
+            for lon, vs in vals.items() for i, v in enumerate(vs) if not (lon == 110.0 and i == 6)]
+    det = detect(daily_values(raw(spark, rows), "trefhtmx"), ["member_id", "lat", "lon"],
+                 FixedThresholds((35.0,)))
+    cols = ["lon", "frequency", "total_duration", "intensity", "annual_frequency"]
+    fast = sorted(detected_series_metrics(det, n_years=10).select(*cols).collect())
+    grouped = sorted(series_metrics(keep_events(det.runs, det.series, 3), n_years=10).select(*cols).collect())
+    assert [r.lon for r in fast] == [110.0, 130.0]
+    assert [tuple(r)[:3] for r in fast] == [tuple(r)[:3] for r in grouped]
+    for a, b in zip(fast, grouped):
+        assert a.intensity == pytest.approx(b.intensity)
+    assert (fast[0].frequency, fast[0].total_duration) == (1, 3)
+    assert (fast[1].frequency, fast[1].total_duration) == (2, 9)
+
+
 def test_interpolation(spark):
     df = raw(spark, [(1, 0.0, 0.0, day(i), v, LOAD) for i, v in ((1, 100.0), (2, 200.0), (3, 300.0))])
     d = daily_values(df, "trefhtmx")
