@@ -80,8 +80,8 @@ def _power_table(length: int) -> np.ndarray:
     return _powers
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
-    """Bounds and hashes of all words; ``lower`` treats A-Z as a-z."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte bounds of all words, and for each document the index of its first word."""
     inside = ~_WHITE[data]
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -90,8 +90,13 @@ def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Wo
     tails = offsets[1:][offsets[1:] > 0] - 1
     begins[heads] = inside[heads]
     stops[tails] = inside[tails]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(stops) + 1
-    first = np.searchsorted(starts, offsets)
+    starts = np.flatnonzero(begins)
+    return starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets)
+
+
+def find_words(data: np.ndarray, offsets: np.ndarray, lower: bool = False) -> Words:
+    """Bounds and hashes of all words; ``lower`` treats A-Z as a-z."""
+    starts, ends, first = word_bounds(data, offsets)
     if not len(starts):
         return Words(starts, ends, np.zeros(0, np.uint64), first)
     body = data[starts[0]:]
