@@ -39,8 +39,10 @@ ONE_DELETION_UP_TO = 3
 REHASHED = 6
 SLOTS = 1 << 20
 SHINGLES_PER_BUCKET = 4_000_000
-LEADERS = 64
-SALT_ROWS = 2048
+FIRST_LEADERS = 16
+LEADER_GROWTH = 64
+LEADER_BYTES = 16 << 20
+SALT_ROWS = 1024
 
 _DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
                         ("slot", pa.int64()), ("seen", pa.int64())])
@@ -235,57 +237,72 @@ class _Leaders:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by group, leaders first: compare each leader with those before it, once, and with all other members."""
-    group, ids, sets, leaders = None, [], [], None
+    """Rows sorted by group, leaders first: compare each leader with the others
+    once, shared out among the parts of a group, and with the members of this part."""
+    group, salts, ids, sets, leaders = None, 1, [], [], None
+
+    def led() -> tuple[_Leaders, list[tuple[int, int]]]:
+        known = _Leaders(ids, sets)
+        own = range(group[1], len(ids), salts)
+        return known, [(ids[k], other) for k in own for other in known.similar(sets[k]) if other != ids[k]]
+
+    def sent(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([k[c] for k in links], pa.int64()) for c in (0, 1)], schema=_LINKS)
+
     for batch in batches:
         links = []
         for row in batch.to_pylist():
             if (row["component"], row["salt"]) != group:
-                group, ids, sets, leaders = (row["component"], row["salt"]), [], [], None
+                if ids and leaders is None:
+                    links += led()[1]
+                group, salts, ids, sets, leaders = (row["component"], row["salt"]), row["salts"], [], [], None
             tokens = np.frombuffer(row["shingles"], np.uint64)
-            if row["follows"]:
-                leaders = leaders or _Leaders(ids, sets)
-                links += [(row["doc_id"], other) for other in leaders.similar(tokens)]
+            if not row["follows"]:
+                ids.append(row["doc_id"])
+                sets.append(tokens)
                 continue
-            if row["salt"] == 0:
-                for other, known in zip(ids, sets):
-                    most = min(len(tokens), len(known))
-                    if 100 * most >= PER_CENT * max(len(tokens), len(known)):
-                        shared = len(tokens) + len(known) - len(np.unique(np.concatenate([tokens, known])))
-                        if 100 * shared >= PER_CENT * (len(tokens) + len(known) - shared):
-                            links.append((row["doc_id"], other))
-            ids.append(row["doc_id"])
-            sets.append(tokens)
-        if links:
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in links], pa.int64()), pa.array([k[1] for k in links], pa.int64())], schema=_LINKS)
+            if leaders is None:
+                leaders, found = led()
+                links += found
+            links += [(row["doc_id"], other) for other in leaders.similar(tokens)]
+        yield sent(links)
+    if ids and leaders is None:
+        yield sent(led()[1])
 
 
 def _verified(candidates: DataFrame) -> DataFrame:
     """Links between similar sets (doc_id, component, shingles) of each component,
-    enough of them to join all that are connected."""
+    enough of them to join all that are connected.
+
+    The first round has few leaders, which join most members; later ones have more.
+    """
     spark = candidates.sparkSession
-    members = stored(candidates.select("doc_id", "component").withColumn("part", F.col("doc_id")).withColumn("led", F.lit(False)), "members")
-    links = spark.createDataFrame([], ddl(_LINKS))
+    members = stored(candidates.select("doc_id", "component", F.length("shingles").cast("long").alias("bytes"),
+                                       F.col("doc_id").alias("part"), F.lit(False).alias("led")), "members")
+    links, most = spark.createDataFrame([], ddl(_LINKS)), FIRST_LEADERS
     while True:
         parts = members.groupBy("component", "part").agg(F.count(F.lit(1)).alias("size"))
         groups = parts.groupBy("component").agg(F.max_by("part", F.struct("size", "part")).alias("largest"), F.sum("size").alias("members"))
         waiting = members.join(groups, "component").where("not led and part <> largest")
         turn = Window.partitionBy("component").orderBy(F.xxhash64("doc_id"), "doc_id")
-        leaders = stored(waiting.withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= LEADERS)
+        leaders = stored(waiting.withColumn("turn", F.row_number().over(turn)).withColumn("before", F.sum("bytes").over(turn) - F.col("bytes"))
+                         .where((F.col("turn") <= most) & (F.col("before") < LEADER_BYTES))
                          .select("doc_id", "component", F.ceil(F.col("members") / SALT_ROWS).cast("int").alias("salts")), "leaders")
         if leaders.isEmpty():
             return links
         open_groups = leaders.select("component", "salts").distinct()
         first = candidates.join(leaders.drop("component"), "doc_id").select(
-            "component", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.lit(False).alias("follows"), "doc_id", "shingles")
+            "component", "salts", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)).alias("salt"), F.lit(False).alias("follows"), "doc_id", "shingles")
         others = candidates.join(leaders.select("doc_id"), "doc_id", "left_anti").join(open_groups, "component").select(
-            "component", F.pmod(F.xxhash64("doc_id"), F.col("salts").cast("long")).cast("int").alias("salt"), F.lit(True).alias("follows"), "doc_id", "shingles")
+            "component", "salts", F.pmod(F.xxhash64("doc_id"), F.col("salts").cast("long")).cast("int").alias("salt"),
+            F.lit(True).alias("follows"), "doc_id", "shingles")
         found = first.unionByName(others).repartition("component", "salt").sortWithinPartitions("component", "salt", "follows") \
             .mapInArrow(_compare, ddl(_LINKS))
         links = stored(links.unionByName(found), "similar")
         parts = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("joined"))
         members = stored(members.join(parts, "doc_id", "left").join(leaders.select("doc_id", F.lit(True).alias("now")), "doc_id", "left").select(
-            "doc_id", "component", F.coalesce("joined", "doc_id").alias("part"), (F.col("led") | F.coalesce("now", F.lit(False))).alias("led")), "members")
+            "doc_id", "component", "bytes", F.coalesce("joined", "doc_id").alias("part"), (F.col("led") | F.coalesce("now", F.lit(False))).alias("led")), "members")
+        most *= LEADER_GROWTH
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
