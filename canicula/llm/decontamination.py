@@ -24,7 +24,7 @@ from canicula.sources.tables import read_table
 MIN_SCORE = 0.6
 MIN_QUESTION_OVERLAP = 0.5
 MIN_ANSWER_OVERLAP = 0.5
-COMMON_MASS = 0.25
+COMMON_MASS = 0.2
 SHINGLE = 5
 BLOCK_POSTINGS = 64
 INDEX_ITEMS = 20_000
@@ -109,11 +109,13 @@ class ItemIndex:
         at, place = at[same], place[same]
         if not len(at):
             return at
+        # Each term counts once in a passage.
+        once = np.unique(np.append(passage[at], passage[at] - 1) * len(self.rare_hashes) + np.tile(place, 2))
+        passage, place = np.divmod(once, len(self.rare_hashes))
         counts = np.diff(self.rare_first)[place]
         posting = np.arange(counts.sum()) + np.repeat(self.rare_first[place] - np.cumsum(counts) + counts, counts)
-        key = np.repeat(passage[at], counts) * len(self.ids) + self.rare_items[posting]
-        keys, owner = np.unique(np.concatenate([key, key - len(self.ids)]), return_inverse=True)
-        score = np.bincount(owner, np.tile(self.rare_weights[posting], 2))
+        keys, owner = np.unique(np.repeat(passage, counts) * len(self.ids) + self.rare_items[posting], return_inverse=True)
+        score = np.bincount(owner, self.rare_weights[posting])
         reach = score + self.left_out[keys % len(self.ids)] >= MIN_SCORE - 1e-9
         return np.unique(keys[reach] // len(self.ids))
 
