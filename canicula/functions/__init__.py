@@ -5,17 +5,16 @@ from canicula.functions.columns import (
     FILL_VALUE_FLOOR,
     clean_value,
     day_number,
-    elapsed_seconds,
     in_period,
-    member_id_from_column,
     parse_time_text,
     percentile_label,
     period_label,
     tidy_probability,
+    zoneless,
 )
 
 __all__ = [
-    "CUBE_FILL_VALUE", "FILL_VALUE_FLOOR", "clean_value", "day_number", "elapsed_seconds",
-    "in_period", "member_id_from_column", "parse_time_text", "percentile_label", "period_label",
-    "tidy_probability",
+    "CUBE_FILL_VALUE", "FILL_VALUE_FLOOR", "clean_value", "day_number",
+    "in_period", "parse_time_text", "percentile_label", "period_label",
+    "tidy_probability", "zoneless",
 ]

@@ -67,8 +67,14 @@ def period_label(start_year: int, start_month: int, end_year: int, end_month: in
     return f"{int(start_year)}-{int(start_month)}-{int(end_year)}-{int(end_month)}"
 
 
+def zoneless(moment: _dt.datetime) -> Column:
+    """A literal without time zone.  A plain literal of a ``datetime`` would be
+    read in the zone of the host that builds the plan."""
+    return F.lit(moment.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def year_start(year: int) -> Column:
-    return F.lit(_dt.datetime(int(year), 1, 1)).cast("timestamp_ntz")
+    return zoneless(_dt.datetime(int(year), 1, 1))
 
 
 def in_period(time_col: Column | str, start_year: int | None = None, end_year: int | None = None,
@@ -92,19 +98,7 @@ def in_period(time_col: Column | str, start_year: int | None = None, end_year: i
     return cond
 
 
-def elapsed_seconds(start: Column | str, end: Column | str) -> Column:
-    """Seconds from start to end, fractions and whole days included."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return (F.unix_micros(e.cast("timestamp")) - F.unix_micros(s.cast("timestamp"))) / F.lit(1e6)
-
-
 def parse_time_text(text: Column | str) -> Column:
     """Parse ``YYYY-MM-DD HH:MM:SS``; empty or impossible dates give NULL."""
     c = F.col(text) if isinstance(text, str) else text
     return F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss")).cast("timestamp_ntz")
-
-
-def member_id_from_column(name: str) -> int:
-    """Member id of a wide-extract column: ``m001`` is 1, ``m105`` is 105."""
-    return int(name[1:])

@@ -14,11 +14,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from canicula.plans.quality import clean_observations
 from canicula.session import ensure_checkpoint_dir
 from canicula.sources.observations import latest_per_key
-from canicula.sources.sinks import clustered, new_run_path
+from canicula.sources.sinks import clustered, new_run_path, replacing_partitions
 from canicula.sources.tables import PRECIP_SCHEMA, TMAX_SCHEMA, read_validated, table_path
 
 KEY = ["member_id", "lat", "lon", "time"]
@@ -78,7 +79,7 @@ def ingest_precip_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, value_col: str,
-                   quarantine_path: str) -> DataFrame:
+                   quarantine_path: str, quarantine_mode: str = "append", any_date: bool = False) -> DataFrame:
     """Upsert a delivery of raw rows into a clean table in place, by key.
 
     Only the (member, year) partitions the delivery touches are rewritten
@@ -90,14 +91,18 @@ def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, va
     ensure_checkpoint_dir(spark)
     schema = SCHEMAS[value_col]
     cols = [f.name for f in schema.fields]
-    good, bad = clean_observations(delivery.select(*cols), value_col)
-    bad.write.mode("append").parquet(quarantine_path)
-    # Joining on the partition columns lets the scan skip untouched partitions.
-    table = spark.read.schema(schema).parquet(clean_path)
-    touched = good.select("member_id", F.year("time").alias("year")).distinct()
-    current = table.join(touched, CLEAN_PARTITIONS, "left_semi").select(*cols)
+    good, bad = clean_observations(delivery.select(*cols), value_col, any_date)
+    bad.write.mode(quarantine_mode).parquet(quarantine_path)
+    # The partition column is declared: a table without rows yet has none to show it.
+    table = spark.read.schema(T.StructType([*schema.fields, T.StructField("year", T.IntegerType())])).parquet(clean_path)
+    # One row for each member at most; as literals they let the scan skip all other partitions.
+    touched = good.groupBy("member_id").agg(F.collect_set(F.year("time")).alias("years")).collect()
+    in_touched = F.lit(False)
+    for r in touched:
+        in_touched = in_touched | ((F.col("member_id") == r.member_id) & F.col("year").isin(r.years))
+    current = table.where(in_touched).select(*cols)
     merged = resolve_latest(current.unionByName(good), value_col).select(*cols)
     merged = merged.checkpoint(eager=True)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    write_clean(merged, clean_path)
+    with replacing_partitions(spark):
+        write_clean(merged, clean_path)
     return read_clean(spark, clean_path, schema)

@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canicula.functions import zoneless
 from canicula.sources.sinks import Workspace, clustered, new_run_path
 from canicula.sources.tables import read_table
 
@@ -97,7 +98,7 @@ def job_cost_summary(spark: SparkSession, data_dir: str,
     span, total and shortest run time, CPU and memory sums.  The window's
     other jobs are stored in the workspace table ``other_jobs``."""
     j = jobs(spark, data_dir)
-    in_window = j.where((F.col("start_time") >= F.lit(start)) & (F.col("start_time") < F.lit(end)))
+    in_window = j.where((F.col("start_time") >= zoneless(start)) & (F.col("start_time") < zoneless(end)))
     ok = (F.col("status") == "SUCCESS") & F.col("end_time").isNotNull()
     ws = workspace or Workspace.fresh(spark)
     in_window.where(~ok).select("job_id", "status") \

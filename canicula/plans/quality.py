@@ -88,7 +88,7 @@ def observation_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
         F.sum(F.when(v.isNull(), F.col("c")).otherwise(0)).alias("nulls"),
         F.sum(F.when(F.isnan(v), F.col("c")).otherwise(0)).alias("nans"),
-        F.sum(F.when(v >= F.lit(FILL_VALUE_FLOOR), F.col("c")).otherwise(0)).alias("fills"),
+        F.sum(F.when((v >= F.lit(FILL_VALUE_FLOOR)) & ~F.isnan(v), F.col("c")).otherwise(0)).alias("fills"),
         F.max("loaded_at").alias("last_loaded"))
     per_cell = per_key.groupBy(*K).agg(
         F.sum("rows").alias("rows"), F.sum("distinct_rows").alias("distinct_rows"),
@@ -129,17 +129,17 @@ def baseline_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select(*keys, F.explode(problems).alias("problem"), "rows")
 
 
-def clean_observations(raw: DataFrame, value_col: str) -> tuple[DataFrame, DataFrame]:
+def clean_observations(raw: DataFrame, value_col: str, any_date: bool = False) -> tuple[DataFrame, DataFrame]:
     """Split raw rows into clean rows (values cleaned) and quarantined rows
-    with a ``reason``."""
+    with a ``reason``.  Days outside 2006-2015 are quarantined unless ``any_date``."""
     lat, lon, t = F.col("lat"), F.col("lon"), F.col("time")
     reason = (F.when(F.col("member_id").isNull(), F.lit("member_id is NULL"))
               .when(lat.isNull() | lon.isNull(), F.lit("coordinate is NULL"))
               .when(t.isNull(), F.lit("time is NULL"))
               .when((lat < -90) | (lat > 90), F.lit("lat outside [-90, 90]"))
               .when((lon < 0) | (lon >= 360), F.lit("lon outside [0, 360)"))
-              .when((F.to_date(t) < F.lit("2006-01-01").cast("date"))
-                    | (F.to_date(t) > F.lit("2015-12-31").cast("date")), F.lit("date outside 2006-2015")))
+              .when(F.lit(not any_date) & ((F.to_date(t) < F.lit("2006-01-01").cast("date"))
+                    | (F.to_date(t) > F.lit("2015-12-31").cast("date"))), F.lit("date outside 2006-2015")))
     tagged = raw.withColumn("reason", reason)
     good = tagged.where(F.col("reason").isNull()).drop("reason") \
         .withColumn(value_col, clean_value(value_col))

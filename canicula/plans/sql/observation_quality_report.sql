@@ -14,7 +14,7 @@ SELECT k.member_id, sum(k.rows) AS rows, sum(k.rows) - sum(k.distinct_rows) AS r
 FROM per_key k JOIN (
     SELECT member_id, count(*) FILTER (WHERE trefhtmx IS NULL) AS null_values,
            count(*) FILTER (WHERE isnan(trefhtmx)) AS nan_values,
-           count(*) FILTER (WHERE trefhtmx >= 1e30) AS fill_values,
+           count(*) FILTER (WHERE trefhtmx >= 1e30 AND NOT isnan(trefhtmx)) AS fill_values,
            min(time) AS first_time, max(time) AS last_time, max(loaded_at) AS last_loaded
     FROM tmax_daily GROUP BY member_id) s USING (member_id)
 GROUP BY k.member_id

@@ -74,6 +74,6 @@ def notebook_event_export(spark: SparkSession, data_dir: str, member_id: int = 1
     rows = rows.select("lat", "lon", "time_list", "climate_index", "quant", "frequence",
                        "mean_climate_index", "group_id", "single_event_dur", "total_duration",
                        "percentile", "event_kind", "member_id")
-    rows.limit(1000).show(20, truncate=False)
+    rows.show(1000, truncate=False)
     write_csv(rows, csv_path or new_run_path(spark, "event-export"))
     return rows

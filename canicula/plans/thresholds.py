@@ -18,7 +18,7 @@ from canicula.functions import percentile_label, period_label, tidy_probability
 from canicula.plans.extremes import observed
 from canicula.plans.wide import wide_distinct_rows, wide_to_long
 from canicula.sources.observations import ALL_TIME, SERIES_KEYS, Period, daily_values
-from canicula.sources.sinks import Workspace, clustered
+from canicula.sources.sinks import Workspace, clustered, replacing_partitions
 from canicula.sources.tables import POSITIVE_ONLY_VARIABLES, read_observations, read_table
 
 K = list(SERIES_KEYS)
@@ -144,10 +144,10 @@ def build_baseline(spark: SparkSession, data_dir: str, period: Period = Period(2
         f"CREATE TABLE IF NOT EXISTS {name} (member_id INT, lat DOUBLE, lon DOUBLE, quant DOUBLE, "
         "percentile DOUBLE, event_kind STRING, percentile_period STRING) USING parquet "
         "PARTITIONED BY (percentile_period, event_kind)")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     stored_rows = rows.select("member_id", "lat", "lon", "quant", "percentile", "percentile_period",
                               "event_kind")
-    clustered(stored_rows, ["percentile_period", "event_kind"]).write.insertInto(name, overwrite=True)
+    with replacing_partitions(spark):
+        clustered(stored_rows, ["percentile_period", "event_kind"]).write.insertInto(name, overwrite=True)
     label = period_label(period.start_year, period.start_month, period.end_year, period.end_month)
     stored = spark.table(name).where(F.col("percentile_period") == label)
     return stored.select("member_id", "lat", "lon", "quant", "percentile", "event_kind",

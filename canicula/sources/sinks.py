@@ -16,7 +16,8 @@ Writes bind columns by name, never by position.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,12 +135,6 @@ class ResultTable:
         self.create_if_absent()
         self._aligned(df).write.insertInto(self.name, overwrite=False)
 
-    def overwrite_partitions(self, df: DataFrame) -> None:
-        """Replace exactly the partitions present in ``df``; others stay."""
-        self.create_if_absent()
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        self._aligned(df).write.insertInto(self.name, overwrite=True)
-
     def truncate(self, spec: Mapping[str, object] | None = None) -> None:
         """Empty the whole table, or every partition matching a possibly
         partial specification such as ``{"percentile": 98, "event_kind": "trefhtmx"}``."""
@@ -180,6 +175,19 @@ class ResultTable:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.name}")
 
 
+@contextmanager
+def replacing_partitions(spark: SparkSession) -> Iterator[None]:
+    """While open, an overwrite replaces only the partitions it writes; the
+    session's own setting comes back afterwards."""
+    name = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "dynamic")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Export rows as a CSV folder with a header; times as ``YYYY-MM-DD HH:MM:SS``."""
     df.write.mode("errorifexists").option("header", True) \

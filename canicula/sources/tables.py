@@ -8,6 +8,7 @@ job must reject files whose columns or types differ.
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,12 +59,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_validated(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet dataset and fail unless its columns and types are exactly
+    """Read a Parquet dataset and fail unless every file's columns and types are exactly
     ``schema`` (names, order-insensitive, and types)."""
     df = spark.read.parquet(path)
-    found = {f.name: f.dataType for f in df.schema.fields}
     wanted = {f.name: f.dataType for f in schema.fields}
-    if found != wanted:
+    # One file's schema does not speak for the others, so each is read from its footer.
+    with ThreadPoolExecutor(16) as pool:
+        schemas = pool.map(lambda file: spark.read.parquet(file).schema, df.inputFiles())
+        others = [s for s in ({f.name: f.dataType for f in s.fields} for s in schemas) if s != wanted]
+    if others:
+        found = others[0]
         missing = sorted(set(wanted) - set(found))
         extra = sorted(set(found) - set(wanted))
         changed = sorted(k for k in set(found) & set(wanted) if found[k] != wanted[k])

@@ -49,7 +49,7 @@ def start_event_stream(spark: SparkSession, source_dir: str, clean_path: str, ev
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        upsert_batch(spark, batch, "trefhtmx", clean_path, quarantine_path, batch_id)
+        upsert_batch(spark, batch, "trefhtmx", clean_path, quarantine_path, batch_id, any_date=True)
         keys_present = F.col("member_id").isNotNull() & F.col("lat").isNotNull() & F.col("lon").isNotNull()
         touched = batch.where(keys_present).select(*K).distinct()
         clean = spark.read.schema(TMAX_SCHEMA).parquet(clean_path).join(touched, K, "left_semi")
