@@ -64,6 +64,7 @@ class WordTokenizer:
         # How the tokenizer spells each Latin letter before it looks up pieces.
         letters = [chr(c) for c in range(256) if chr(c).isalpha()]
         self.spelling = str.maketrans({c: self._spelled(c) for c in letters})
+        self.ignores_case = self._spelled("A") == self._spelled("a")
         self.plain = f"^[{''.join(letters)}]+$"
 
     def _spelled(self, letter: str) -> str:
@@ -78,7 +79,7 @@ class WordTokenizer:
         texts = words.take(pa.array(order))
         cuts = pa.array(np.append(np.arange(0, len(order), LOOKED_UP), len(order)), pa.int64())
         lines = pc.binary_join(pa.LargeListArray.from_arrays(cuts, texts), pa.scalar(" ", texts.type)).to_pylist()
-        lines = [line if line.isascii() else line.translate(self.spelling) for line in lines]
+        lines = [line if line.isascii() and line.islower() else line.translate(self.spelling) for line in lines]
         found = [np.array(e.ids, np.int32) for e in self.pieces.encode_batch_fast(lines, add_special_tokens=False)]
         ids = np.concatenate([*found, np.zeros(0, np.int32)])
         ends = np.flatnonzero(self.ends_word[ids]) + 1
@@ -92,8 +93,8 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each followed by ``end_id``, and where each text's ids start."""
-        if not pc.any(pc.match_substring(texts, "<|")).as_py():
-            texts = pc.ascii_lower(texts)  # the tokenizer ignores case except in special tokens
+        if self.ignores_case and not pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pc.ascii_lower(texts)  # case matters in special tokens alone
         lists = pc.ascii_split_whitespace(texts)
         words = lists.flatten().dictionary_encode()
         # Punctuation after a letter or digit is always a token of its own, so it is looked up apart.
