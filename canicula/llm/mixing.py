@@ -124,7 +124,8 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = BLO
         "shard", "source_number", F.floor(number / F.col("blocks")).cast("int").alias("round"),
         shuffled(number % F.col("blocks"), "blocks", F.col("source_number") + seed).alias("block"),
         shuffled(F.col("place") + F.col("nth"), "shard_slots", F.col("shard") + 2 * seed).alias("slot"))
-    return placed, taken.join(pieces, ["source_number", "block"])
+    # The slots grow with the corpus though the draws they come from do not, so neither side may be broadcast.
+    return placed, taken.hint("merge").join(pieces, ["source_number", "block"])
 
 
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
