@@ -161,6 +161,20 @@ def add_run_lengths(runs: DataFrame, series: Sequence[str]) -> DataFrame:
                            F.count(F.lit(1)).over(Window.partitionBy(*series, "run_seq")))
 
 
+def mark_event_days(daily: DataFrame, keys: Sequence[str], p: float, min_duration: int = 3) -> DataFrame:
+    """Every day of each series with ``in_event``: whether it belongs to a run of
+    at least ``min_duration`` consecutive days at or above the series' percentile.
+
+    For questions that also count the other days.  All windows share the
+    partitioning by series, so one scan and one exchange serve both counts.
+    """
+    hot = F.col("value") >= F.percentile("value", float(p)).over(Window.partitionBy(*keys))
+    place = F.row_number().over(Window.partitionBy(*keys, "_hot").orderBy("date"))
+    length = F.count(F.lit(1)).over(Window.partitionBy(*keys, "_hot", "_run"))
+    return daily.withColumn("_hot", hot).withColumn("_run", F.unix_date("date") - place) \
+        .withColumn("in_event", F.col("_hot") & (length >= int(min_duration))).drop("_hot", "_run")
+
+
 # Columns ``annotate_runs`` adds to every hot row.
 RUN_ANNOTATIONS = ("run_length", "frequence", "total_duration", "mean_climate_index", "series_runs")
 

@@ -20,7 +20,7 @@ from canicula.operators.events import (
     ThresholdTable,
     detect,
 )
-from canicula.sources.observations import ALL_TIME, SERIES_KEYS, Period, daily_values
+from canicula.sources.observations import ALL_TIME, SERIES_KEYS, Period, daily_values, with_usual_names
 from canicula.sources.sinks import Workspace
 from canicula.sources.tables import POSITIVE_ONLY_VARIABLES, read_observations, read_table
 
@@ -88,12 +88,28 @@ def percentile_run(spark: SparkSession, data_dir: str, variable: str, p: float,
     all members ordered by member, lat, lon and start; with the ``percentile``
     label and ``event_kind``."""
     daily = observed(spark, data_dir, variable, members=members, period=period)
+    return labelled_extremes(daily, variable, p, min_duration=min_duration, calendar=calendar)
+
+
+def labelled_extremes(daily: DataFrame, variable: str, p: float, *, min_duration: int = 3,
+                      calendar: str = "gregorian") -> DataFrame:
+    """Event days of clean daily series against their own percentile, with the
+    ``percentile`` label and ``event_kind``."""
     ev = find_extremes(daily, Percentiles((p,)), min_duration=min_duration, calendar=calendar)
     return ev.select(*EVENT_DAY_COLUMNS,
                      F.lit(percentile_label(p)).cast("int").alias("percentile"),
                      F.lit(variable).alias("event_kind"))
 
 
+def extremes_of_table(raw: DataFrame, value_col: str, p: float = 0.98, *, lat: str = "lat", lon: str = "lon",
+                      time: str = "time", period: Period = Period(2006, 2015, 1, 12)) -> DataFrame:
+    """Heat-wave days of every member of an observation table whose latitude,
+    longitude, time and value columns the caller names.  ``event_kind`` is the
+    name of the value column; a name that the table lacks raises."""
+    named = with_usual_names(raw, value_col, lat=lat, lon=lon, time=time)
+    return labelled_extremes(daily_values(named, value_col, period=period), value_col, p)
+
+
 # --------------------------------------------------------------------------
 # Registered jobs.  Each takes the session and the folder holding the tables.
 # --------------------------------------------------------------------------

@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canicula.plans.extremes import labelled_extremes
 from canicula.plans.quality import clean_observations
 from canicula.session import ensure_checkpoint_dir
-from canicula.sources.observations import latest_per_key
-from canicula.sources.sinks import clustered, new_run_path, replacing_partitions
+from canicula.sources.observations import SERIES_KEYS, latest_per_key
+from canicula.sources.sinks import Workspace, clustered, new_run_path, replacing_partitions
 from canicula.sources.tables import PRECIP_SCHEMA, TMAX_SCHEMA, read_validated, table_path
 
 KEY = ["member_id", "lat", "lon", "time"]
@@ -78,6 +79,35 @@ def ingest_precip_daily(spark: SparkSession, data_dir: str) -> DataFrame:
                   f"{run}/precip_clean", f"{run}/precip_quarantine")
 
 
+def store_by_series(spark: SparkSession, source: str, value_col: str, workspace: Workspace,
+                    buckets: int | None = None) -> DataFrame:
+    """Clean a raw load into one row per member, cell and date, stored in
+    buckets by member and cell.
+
+    A detection that reads the table finds each series whole in one bucket,
+    so it neither removes repeats nor shuffles rows again.  ``buckets`` should
+    grow with the table; it defaults to the session's shuffle partitions.
+    Rejected rows go to the table ``quarantine`` with their reason.
+    """
+    good, bad = clean_observations(read_validated(spark, source, SCHEMAS[value_col]), value_col)
+    bad.write.mode("overwrite").saveAsTable(f"`{workspace.database}`.`quarantine`")
+    series, name = list(SERIES_KEYS), f"`{workspace.database}`.`{value_col}_by_series`"
+    count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clean = latest_per_key(good.withColumn("date", F.to_date("time")), [*series, "date"], value_col=value_col)
+    clean.repartition(count, *series).write.mode("overwrite") \
+        .bucketBy(count, *series).sortBy(*series, "date").saveAsTable(name)
+    return spark.table(name)
+
+
+def extremes_from_clean_table(spark: SparkSession, data_dir: str, p: float = 0.98,
+                              workspace: Workspace | None = None) -> DataFrame:
+    """Heat-wave days of every member, detected from a clean table that is
+    stored by member and cell."""
+    table = store_by_series(spark, table_path(data_dir, "tmax_daily"), "trefhtmx", workspace or Workspace.fresh(spark))
+    daily = table.where(F.col("trefhtmx").isNotNull()).select(*SERIES_KEYS, "date", "time", F.col("trefhtmx").alias("value"))
+    return labelled_extremes(daily, "trefhtmx", p)
+
+
 def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, value_col: str,
                    quarantine_path: str, quarantine_mode: str = "append", any_date: bool = False) -> DataFrame:
     """Upsert a delivery of raw rows into a clean table in place, by key.

@@ -130,3 +130,35 @@ def job_runtime_histogram(spark: SparkSession, data_dir: str, bins: int = 10) ->
     return out.select("bin", (lo + (F.col("bin") - 1) * width).alias("lower"),
                       (lo + F.col("bin") * width).alias("upper"),
                       F.coalesce(F.col("jobs"), F.lit(0)).cast("long").alias("jobs"))
+
+
+# The partition that an insert statement writes to; white space may vary.
+INSERT_TARGET = (r"(?i)\bINSERT\s+INTO\s+(\S+?)\s*PARTITION\s*\(\s*percentile\s*=\s*(\d+)\s*,"
+                 r"\s*event_kind\s*=\s*'([^']*)'\s*,\s*member_id\s*=\s*(\d+)\s*\)")
+
+
+def partition_load_audit(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Result partitions that a sweep left missing or appended more than once,
+    by the jobs' query texts.
+
+    Inserts append, so a partition is ``stored`` after one successful job and
+    ``doubled`` after more; without one it is ``pending`` or ``missing``.  Jobs
+    that name no target are stored in the workspace table ``jobs_without_target``.
+    """
+    listed = jobs(spark, data_dir)
+    targeted = F.coalesce(F.col("sql_text").rlike(INSERT_TARGET), F.lit(False))
+    ws = workspace or Workspace.fresh(spark)
+    listed.where(~targeted).select("job_id", "status").write.mode("overwrite") \
+        .saveAsTable(f"`{ws.database}`.`jobs_without_target`")
+
+    def part(group: int):
+        return F.regexp_extract("sql_text", INSERT_TARGET, group)
+    succeeded, unfinished = F.col("succeeded"), F.col("unfinished")
+    state = F.when(succeeded > 1, "doubled").when(succeeded == 1, "stored").when(unfinished > 0, "pending").otherwise("missing")
+    done = F.col("status") == "SUCCESS"
+    return listed.where(targeted).groupBy(
+        part(1).alias("table_name"), part(2).cast("int").alias("percentile"), part(3).alias("event_kind"),
+        part(4).cast("int").alias("member_id")).agg(
+        F.count(F.lit(1)).alias("jobs"), F.count_if(done).alias("succeeded"),
+        F.count_if(F.col("status").isin("RUNNING", "WAITING")).alias("unfinished"),
+        F.max(F.when(done, F.col("end_time"))).alias("last_success")).withColumn("state", state)

@@ -42,6 +42,17 @@ class Period:
 ALL_TIME = Period()
 
 
+def with_usual_names(raw: DataFrame, value_col: str, *, lat: str = "lat", lon: str = "lon",
+                     time: str = "time") -> DataFrame:
+    """Observations whose coordinate and time columns carry other names, under
+    the names the jobs use; the value column keeps its own."""
+    missing = [c for c in (lat, lon, time, value_col, "member_id", "loaded_at") if c not in raw.columns]
+    if missing:
+        raise ValueError(f"the observation table lacks columns {missing}")
+    return raw.select("member_id", F.col(f"`{lat}`").alias("lat"), F.col(f"`{lon}`").alias("lon"),
+                      F.col(f"`{time}`").alias("time"), "loaded_at", F.col(f"`{value_col}`").alias(value_col))
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], carry: Sequence[str] = ("time",),
                    value_col: str = "value", loaded_col: str = "loaded_at") -> DataFrame:
     """Keep one row per ``keys``: the latest ``loaded_col``; on a tie the larger

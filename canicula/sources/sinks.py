@@ -124,10 +124,13 @@ class ResultTable:
         return self
 
     def _aligned(self, df: DataFrame) -> DataFrame:
-        """Columns in table order and type, clustered by partition values."""
+        """Columns in table order and type, clustered by partition values and
+        sorted by member, cell and time, so that a lookup can skip row groups."""
         cols = table_columns(self.layout)
         aligned = df.select(*[F.col(c).cast(t.lower()).alias(c) for c, t, _ in cols])
-        return clustered(aligned, partition_columns(self.layout))
+        parts = partition_columns(self.layout)
+        order = [c for c in ("member_id", "lat", "lon", "time_list") if c not in parts]
+        return clustered(aligned, parts).sortWithinPartitions(*parts, *order)
 
     def append(self, df: DataFrame) -> None:
         """Append rows; a rerun appends again (rows double), like the
