@@ -10,11 +10,12 @@ explode and reach the Parquet scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canicula.functions import CUBE_FILL_VALUE
 from canicula.functions.columns import NOLEAP_DAYS_BEFORE_MONTH
+from canicula.operators.components import linked_groups
 from canicula.operators.events import Percentiles, detect
 from canicula.plans.extremes import event_days
 from canicula.sources.tables import read_table
@@ -101,3 +102,37 @@ def cube_extremes(spark: SparkSession, data_dir: str, p: float = 0.98, min_durat
     ev = event_days(det)
     return ev.select("member_id", "lat", "lon", "time_list", "climate_index", "quant", "frequence",
                      "mean_climate_index", "group_id", "single_event_dur", "total_duration")
+
+
+def heat_wave_footprints(spark: SparkSession, data_dir: str, p: float = 0.9, min_duration: int = 3) -> DataFrame:
+    """Whole heat waves in space and time, with their extent, length and strength.
+
+    An event of one cell belongs together with an event of a neighbouring cell
+    if they share a day, and so on along any chain.  Neighbours are one
+    position apart on one axis; the longitudes close to a ring.
+    """
+    axes = read_table(spark, data_dir, "cube_axes")
+    rows = cube_rows(read_table(spark, data_dir, "cube_chunks"), axes, var_name="TREFHTMX")
+    daily = rows.select("member_id", "lat", "lon", "time", F.to_date("time").alias("date"), "value")
+    keys = ["member_id", "lat", "lon"]
+    events = detect(daily, keys, Percentiles((p,)), min_duration=min_duration).events_with_ids(order=keys)
+    days = events.join(axis(axes, "lat", "lat"), "lat").join(axis(axes, "lon", "lon"), "lon") \
+        .select(*keys, "date", "value", "lat_pos", "lon_pos", F.col("group_id").alias("event")).checkpoint()
+
+    ring = axes.where("axis = 'lon'").agg(F.max("position") + 1).first()[0] or 1
+    beside = F.array(F.struct((F.col("lat_pos") + 1).alias("lat_pos"), F.col("lon_pos")),
+                     F.struct(F.col("lat_pos"), F.pmod(F.col("lon_pos") + 1, F.lit(ring)).alias("lon_pos")))
+    here = days.select("member_id", "date", F.col("event").alias("a"), F.inline(beside).alias("lat_pos", "lon_pos"))
+    there = days.select("member_id", "date", F.col("event").alias("b"), "lat_pos", "lon_pos")
+    links = here.join(there, ["member_id", "date", "lat_pos", "lon_pos"]).select("a", "b")
+
+    waves = days.join(linked_groups(links), F.col("event") == F.col("node"), "left") \
+        .withColumn("wave", F.coalesce("group", "event")) \
+        .withColumn("on_date", F.count(F.lit(1)).over(Window.partitionBy("wave", "date")))  # no more than the grid has cells
+    start = F.min(F.struct("date", "lat", "lon"))
+    return waves.groupBy("member_id", "wave").agg(
+        start.alias("start"), F.max("date").alias("end_date"), F.count_distinct("lat", "lon").alias("cells"),
+        F.count(F.lit(1)).alias("cell_days"), F.max("on_date").alias("max_cells"),
+        F.avg("value").alias("mean_value"), F.max("value").alias("max_value")).select(
+        "member_id", F.col("start.date").alias("start_date"), F.col("start.lat").alias("start_lat"),
+        F.col("start.lon").alias("start_lon"), "end_date", "cells", "cell_days", "max_cells", "mean_value", "max_value")
