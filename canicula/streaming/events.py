@@ -14,7 +14,7 @@ which readers collapse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canicula.operators.events import FixedThresholds, detect
@@ -74,3 +74,18 @@ def read_events(spark: SparkSession, events_path: str) -> DataFrame:
     ev = spark.read.parquet(f"{events_path}/events")
     return ev.join(latest, [*K, "batch_id"], "left_semi") \
         .select(*K, "start_date", "end_date", "duration", "mean_value").distinct()
+
+
+def events_after_each_batch(spark: SparkSession, events_path: str, last_batch: int) -> DataFrame:
+    """The event table as it stood after every batch up to ``last_batch``, with ``batch_id``.
+
+    A series' events hold from the batch that found them until the next one
+    that touched the series.
+    """
+    following = F.lead("batch_id").over(Window.partitionBy(*K).orderBy("batch_id"))
+    held = spark.read.parquet(f"{events_path}/touched").distinct() \
+        .withColumn("until", F.coalesce(following - 1, F.lit(int(last_batch))))
+    events = spark.read.parquet(f"{events_path}/events").distinct()
+    return events.join(held, [*K, "batch_id"]) \
+        .withColumn("batch_id", F.explode(F.sequence("batch_id", F.col("until").cast("int")))) \
+        .select("batch_id", *K, "start_date", "end_date", "duration", "mean_value")
