@@ -130,7 +130,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     turn up in far more of this task's documents than others."""
     seen, distinct = np.zeros(SLOTS, np.int64), set()
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy()
+        ids = batch.column("doc_id")
         for row, data, offsets in utf8_groups(batch.column("text")):
             tokens, first = shingle_sets(find_words(data, offsets, lower=True))
             a, b = _sums(mix(tokens), first), _sums(mix(tokens ^ np.uint64(0xABCDEF)), first)
@@ -141,7 +141,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     new[k] = True
             seen += np.bincount((tokens[np.repeat(new, np.diff(first))] & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
             none = pa.nulls(len(a), pa.int64())
-            yield pa.RecordBatch.from_arrays([pa.array(ids[row:row + len(a)]), pa.array(np.diff(first)), pa.array(a.view(np.int64)),
+            yield pa.RecordBatch.from_arrays([ids.slice(row, len(a)), pa.array(np.diff(first)), pa.array(a.view(np.int64)),
                                               pa.array(b.view(np.int64)), none, none], schema=_DESCRIBED)
     slots = np.flatnonzero(seen >= 8 * (seen.mean() + 1))
     none = pa.nulls(len(slots), pa.int64())
@@ -311,7 +311,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     A document's set holds its distinct five-word shingles, A-Z lower-cased; a
     shorter text is one shingle.  Documents are linked at a Jaccard similarity of
     0.8 or more, and a component is named by its smallest id.  Texts that are null
-    or without words have an empty set and are linked with nothing.
+    or without words have an empty set and are linked with nothing.  Rows that share
+    an id are one document to the links; a row without one is in the group of an
+    equal text that has an id, or else in none (null).
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
@@ -327,7 +329,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     classes = stored(sets.join(first, same, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "classes")
 
     flags, buckets = spark.sparkContext.broadcast(common), 1 + shingles // SHINGLES_PER_BUCKET
-    shared = texts.mapInArrow(lambda batches: _index(batches, flags.value, buckets), ddl(_ENTRIES)) \
+    shared = texts.where("doc_id is not null").mapInArrow(lambda batches: _index(batches, flags.value, buckets), ddl(_ENTRIES)) \
         .groupBy("bucket").applyInArrow(_match, ddl(_LINKS))
     a, b = (classes.select(F.col("doc_id").alias(c), F.col("first_id").alias(f"first_{c}")) for c in "ab")
     shared = shared.distinct().join(a, "a").join(b, "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
@@ -343,6 +345,7 @@ def grouped_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_of_each_group(documents: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id."""
-    kept = near_duplicate_groups(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)
+    """One document of each near-duplicate group: the one with the smallest id.
+    Rows that share this id all stay, and so do rows without one."""
+    kept = near_duplicate_groups(documents).where("doc_id is null or doc_id = component_id").select("doc_id").distinct()
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")

@@ -33,9 +33,9 @@ SLOT_BITS = 27
 SLOT_BUCKETS = 64
 SHARD_WORDS = 1_000_000
 
-_SEGMENTS = pa.schema([("doc_id", pa.int64()), ("first_window", pa.int32()), ("segment", pa.int64()), ("shard", pa.int32()),
-                       ("segments", pa.binary()), ("sizes", pa.binary()), ("weights", pa.binary()), ("codes", pa.binary())])
-_SEGMENTS_DDL = "doc_id long, first_window int, segment long, shard int, segments binary, sizes binary, weights binary, codes binary"
+_SEGMENTS = pa.schema([("doc", pa.int64()), ("version", pa.int32()), ("first_window", pa.int32()), ("segment", pa.int64()),
+                       ("shard", pa.int32()), ("segments", pa.binary()), ("sizes", pa.binary()), ("weights", pa.binary()), ("codes", pa.binary())])
+_SEGMENTS_DDL = "doc long, version int, first_window int, segment long, shard int, segments binary, sizes binary, weights binary, codes binary"
 
 
 def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -93,7 +93,7 @@ def _repeated_slots(table: pa.Table) -> pa.Table:
 def _cut_segments(batches: Iterator[pa.RecordBatch], flags: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
     """Segments whose anchor may repeat: where each stands, and for each shard what the batch's distinct ones hold."""
     for batch in batches:
-        ids, codes, heads = batch.column("doc_id").to_numpy(), [], []
+        ids, versions, codes = batch.column("doc").to_numpy(), batch.column("version").to_numpy(), []
         where: list[np.ndarray] = []
         for row, data, offsets in utf8_groups(batch.column("text")):
             words = find_words(data, offsets)
@@ -108,14 +108,16 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], flags: np.ndarray, shards:
             held = words.hashes[np.repeat(start, size) + place]
             name = mix(np.add.reduceat(mix(held + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), before) + size.astype(np.uint64))
             doc = np.searchsorted(words.first, start, side="right") - 1
-            where.append(np.stack([ids[row + doc], start - words.first[doc], name.view(np.int64), (mix(anchor) % np.uint64(shards)).astype(np.int64), size]))
+            where.append(np.stack([ids[row + doc], versions[row + doc], start - words.first[doc], name.view(np.int64),
+                                   (mix(anchor) % np.uint64(shards)).astype(np.int64), size]))
             codes.append((held >> np.uint64(32)).astype(np.uint32))
         if not where:
             continue
-        doc, first, name, shard, size = np.concatenate(where, axis=1)
+        doc, version, first, name, shard, size = np.concatenate(where, axis=1)
         codes = np.concatenate(codes)
         none = lambda kind: pa.nulls(len(doc), kind)
-        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(first.astype(np.int32)), pa.array(name), none(pa.int32()), *[none(pa.binary())] * 4], schema=_SEGMENTS)
+        yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(version.astype(np.int32)), pa.array(first.astype(np.int32)), pa.array(name),
+                                          none(pa.int32()), *[none(pa.binary())] * 4], schema=_SEGMENTS)
         _, index, count = np.unique(name, return_index=True, return_counts=True)
         order = np.argsort(shard[index], kind="stable")
         index, count = index[order], np.minimum(count[order], 2)
@@ -125,7 +127,7 @@ def _cut_segments(batches: Iterator[pa.RecordBatch], flags: np.ndarray, shards:
             own = index[cuts[s]:cuts[s + 1]]
             length = size[own]
             at = np.arange(length.sum()) + np.repeat(begin[own] - np.cumsum(length) + length, length)
-            rows.append((None, None, None, int(s), name[own].tobytes(), length.astype(np.uint8).tobytes(),
+            rows.append((None, None, None, None, int(s), name[own].tobytes(), length.astype(np.uint8).tobytes(),
                          count[cuts[s]:cuts[s + 1]].astype(np.uint8).tobytes(), codes[at].tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _SEGMENTS.types)], schema=_SEGMENTS)
 
@@ -190,23 +192,25 @@ def without_repeated_passages(documents: DataFrame, with_text: bool = True) -> D
     Every word goes that lies in a window of 35 words whose sequence also starts
     elsewhere, in the same document included; all copies go.  The words that are
     left are joined by one space.  A null text counts as empty and stays so.
+    Rows without an id, or that share one, are documents of their own.
     """
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    counted = texts.mapInArrow(_count_anchors, "bucket int, slots binary").groupBy("bucket") \
+    number = F.col("doc_id").cast("long")
+    texts = documents.select(number.alias("doc_id"), F.coalesce(number, F.xxhash64("text")).alias("doc"), F.hash("text").alias("version"), "text")
+    counted = texts.select("text").mapInArrow(_count_anchors, "bucket int, slots binary").groupBy("bucket") \
         .applyInArrow(_repeated_slots, "bucket int, flags binary, segments long").collect()  # 2**SLOT_BITS bits in all
     flags = np.zeros((SLOT_BUCKETS, (1 << SLOT_BITS) // SLOT_BUCKETS // 8), np.uint8)
     for r in counted:
         flags[r.bucket] = np.frombuffer(r.flags, np.uint8)
     shards = 1 + sum(r.segments for r in counted) * (WINDOW + 12) // SHARD_WORDS
     sent = spark.sparkContext.broadcast(flags.ravel())
-    segments = stored(texts.mapInArrow(lambda batches: _cut_segments(batches, sent.value, shards), _SEGMENTS_DDL), "segments")
+    segments = stored(texts.drop("doc_id").mapInArrow(lambda batches: _cut_segments(batches, sent.value, shards), _SEGMENTS_DDL), "segments")
     found = segments.where("shard is not null").select("shard", "segments", "sizes", "weights", "codes") \
         .groupBy("shard").applyInArrow(_search_shard, "segment long, windows long")
-    repeats = segments.where("shard is null").select("doc_id", "first_window", "segment").join(found, "segment") \
-        .groupBy("doc_id").agg(F.collect_list(F.struct("first_window", "windows")).alias("repeats"))
+    repeats = segments.where("shard is null").select("doc", "version", "first_window", "segment").join(found, "segment") \
+        .groupBy("doc", "version").agg(F.collect_set(F.struct("first_window", "windows")).alias("repeats"))
     nothing = F.array().cast("array<struct<first_window:int,windows:bigint>>")
-    return texts.join(repeats, "doc_id", "left").select("doc_id", "text", F.coalesce("repeats", nothing).alias("repeats")) \
+    return texts.join(repeats, ["doc", "version"], "left").select("doc_id", "text", F.coalesce("repeats", nothing).alias("repeats")) \
         .mapInArrow(lambda batches: _remove(batches, with_text),
                     "doc_id long, n_words long, n_removed long, kept_sha256 string" + ", text string" * with_text)
 

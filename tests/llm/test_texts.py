@@ -62,6 +62,20 @@ def test_repeated_passages_equal_counted_windows(documents, empty, texts):
     assert repeated_passages.without_repeated_passages(empty).count() == 0
 
 
+def test_rows_without_an_id_or_with_a_shared_one(spark, texts):
+    shared = [(None, texts[13]), (None, texts[14]), (5, texts[13]), (5, texts[1]), (5, None), (6, texts[1]), (6, texts[1]), (None, None), (None, texts[16])]
+    df = spark.createDataFrame(shared, "doc_id long, text string").repartition(3)
+    words = [WORD.findall(t or "") for _, t in shared]
+    windows = Counter(tuple(w[k:k + 35]) for w in words for k in range(len(w) - 34))
+    left = [" ".join(x for j, x in enumerate(w) if all(windows[tuple(w[k:k + 35])] < 2 for k in range(max(0, j - 34), min(j, len(w) - 35) + 1))) for w in words]
+    got = repeated_passages.without_repeated_passages(df).collect()
+    assert Counter((r.doc_id, r.text) for r in got) == Counter((i, t) for (i, _), t in zip(shared, left))
+
+    groups = near_duplicates.near_duplicate_groups(df).select("doc_id", "component_id").collect()
+    assert Counter(map(tuple, groups)) == Counter([(None, 5), (None, None), (5, 5), (5, 5), (5, 5), (6, 5), (6, 5), (None, None), (None, None)])
+    assert Counter(r.doc_id for r in near_duplicates.first_of_each_group(df).collect()) == Counter([5, 5, 5, None, None, None, None])
+
+
 def test_token_files_read_back_as_plain_encoding(spark, documents, empty, texts):
     from tokenizers import Tokenizer
 
