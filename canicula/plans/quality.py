@@ -60,21 +60,19 @@ def missing_days_report(spark: SparkSession, data_dir: str, first_year: int = 20
         (F.month(d) > 2) & ((F.year(d) % 4 == 0) & ((F.year(d) % 100 != 0) | (F.year(d) % 400 == 0))), 1
     ).otherwise(0)
     idx = F.when(in_span & ~leap_day, (F.year(d) - int(first_year)) * 365 + doy - 1)
-    kept = kept.withColumn("idx", idx)
+    # Unexpected days have no idx and sort first, so the first expected day still counts from the start.
     w = Window.partitionBy(*K).orderBy("idx")
-    expected = kept.where(F.col("idx").isNotNull())
-    gaps = expected.withColumn("gap", F.col("idx") - F.coalesce(F.lag("idx").over(w), F.lit(-1)) - 1)
-    per_gap = gaps.groupBy(*K).agg(
+    gaps = kept.withColumn("idx", idx) \
+        .withColumn("gap", F.col("idx") - F.coalesce(F.lag("idx").over(w), F.lit(-1)) - 1)
+    out = gaps.groupBy(*K).agg(
         F.max("gap").alias("inner_gap"), F.max("idx").alias("last_idx"),
-        F.count(F.lit(1)).cast("long").alias("present_days"))
-    per_all = kept.groupBy(*K).agg(
+        F.count("idx").alias("present_days"),
         F.sum(F.when(F.col("value").isNull(), 1).otherwise(0)).cast("long").alias("null_days"),
         F.sum(F.when(F.col("idx").isNull(), 1).otherwise(0)).cast("long").alias("extra_days"))
-    out = per_all.join(per_gap, K, "left")
-    present = F.coalesce(F.col("present_days"), F.lit(0)).cast("long")
-    longest = F.when(F.col("present_days").isNull(), F.lit(total)).otherwise(
+    present = F.col("present_days")
+    longest = F.when(present == 0, F.lit(total)).otherwise(
         F.greatest(F.col("inner_gap"), F.lit(total - 1) - F.col("last_idx")))
-    return out.select(*K, present.alias("present_days"), (F.lit(total) - present).cast("long").alias("missing_days"),
+    return out.select(*K, present, (F.lit(total) - present).cast("long").alias("missing_days"),
                       "null_days", longest.cast("int").alias("longest_gap"), "extra_days")
 
 
