@@ -243,7 +243,8 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def led() -> tuple[_Leaders, list[tuple[int, int]]]:
         known = _Leaders(ids, sets)
-        own = range(group[1], len(ids), salts)
+        # Rows arrive in any order; all parts must share out the leaders by the same one.
+        own = sorted(range(len(ids)), key=lambda k: (ids[k], sets[k].tobytes()))[group[1]::salts]
         return known, [(ids[k], other) for k in own for other in known.similar(sets[k]) if other != ids[k]]
 
     def sent(links: list[tuple[int, int]]) -> pa.RecordBatch:

@@ -7,6 +7,7 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 
 from canicula.llm import decontamination, languages, near_duplicates, repeated_passages, secrets, token_files
 from canicula.llm.storage import new_folder
@@ -50,6 +51,16 @@ def test_similar_small_sets_share_an_index_entry():
         assert len(one) == len(two) or set(entries[owner == 0]) & set(entries[owner == 1]), size
 
 
+def test_parts_of_a_group_compare_every_leader_whatever_order_they_arrive_in():
+    leaders = [{"component": 1, "salts": 2, "follows": False, "doc_id": k, "shingles": np.arange(k // 2 * 100, k // 2 * 100 + 9, dtype=np.uint64).tobytes()}
+               for k in range(8)]
+    links = set()
+    for salt, order in enumerate([[0, 2, 1, 3, 4, 6, 5, 7], [2, 0, 3, 1, 6, 4, 7, 5]]):
+        part = pa.RecordBatch.from_pylist([leaders[k] | {"salt": salt} for k in order])
+        links |= {frozenset(pair.values()) for batch in near_duplicates._compare(iter([part])) for pair in batch.to_pylist()}
+    assert links == {frozenset((k, k + 1)) for k in range(0, 8, 2)}
+
+
 def test_repeated_passages_equal_counted_windows(documents, empty, texts):
     words = {i: WORD.findall(t or "") for i, t in texts.items()}
     windows = Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
