@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canicula.llm.permutation import permute_each
+from canicula.llm.storage import stored
 from canicula.operators.ordinals import exclusive_running_total
 from canicula.sources.tables import read_table
 
@@ -82,9 +83,11 @@ def measured(documents: DataFrame) -> DataFrame:
 
 
 def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = BLOCK_WORDS,
-                shards: int = OUTPUT_SHARDS, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
+                shards: int = OUTPUT_SHARDS, seed: int = SEED, keys: tuple[str, ...] = ("doc_id",)) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of ``documents`` (doc_id, source, size) with these ``targets``.
 
+    ``keys`` are the columns that name and order the documents of a source.
+
     Returns the documents with their place in the source, and the mix: one row
     for each stretch of a document in a taken block, with output ``shard``,
     ``slot``, ``round`` (0 when the block is taken first, 1 the second time),
@@ -92,15 +95,15 @@ def mix_sources(documents: DataFrame, targets: DataFrame, block_words: int = BLO
     """
     spark = documents.sparkSession
     sized = documents.join(F.broadcast(targets), documents["source"].eqNullSafe(targets["source"])) \
-        .select("doc_id", "size", "source_number", "source_size", "target")
-    placed = exclusive_running_total(sized, "size", ["doc_id", "size"], ["source_number"], "start")
+        .select(*keys, "size", "source_number", "source_size", "target")
+    placed = exclusive_running_total(sized, "size", [*keys, "size"], ["source_number"], "start")
     pieces = placed.where("size > 0").select(
-        "source_number", "doc_id", "start", "size",
+        "source_number", *keys, "start", "size",
         F.explode(F.sequence(F.floor(F.col("start") / block_words),
                              F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block"))
     begins = F.greatest(F.col("start"), F.col("block") * block_words)
     ends = F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-    pieces = pieces.select("source_number", "block", "doc_id", "start",
+    pieces = pieces.select("source_number", "block", *keys, "start",
                            (begins - F.col("start")).alias("first_word"), (ends - begins).alias("words"))
 
     known = targets.orderBy("source_number").collect()
@@ -146,11 +149,15 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
 
     A text taken whole is unchanged; otherwise its taken stretches are joined
     by a space.  ``n_chars``, where present, is counted anew.  Documents without
-    words, and those of which no block is drawn, are not part of the mix.
+    words, and those of which no block is drawn, are not part of the mix.  Rows
+    without an id, or that share one, are documents of their own.
     """
-    sizes = measured(documents)
-    _, mix = mix_sources(sizes, source_targets(sizes))
-    stretches = mix.groupBy("doc_id", "round").agg(
+    # Stored, as the row numbers may come out differently when they are computed again.
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id())
+                  .withColumn("_size", F.regexp_count("text", F.lit(WORD))), "rows")
+    sizes = rows.select("doc_id", "_row", F.col("source").cast("string").alias("source"), F.coalesce("_size", F.lit(0)).cast("long").alias("size"))
+    _, mix = mix_sources(sizes, source_targets(sizes), keys=("doc_id", "_row"))
+    stretches = mix.groupBy("_row", "round").agg(
         F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_stretches"), F.sum("words").alias("_taken"))
 
     @F.pandas_udf("string")
@@ -161,7 +168,7 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
             out.append(b" ".join(b" ".join(words[p["first_word"]:p["first_word"] + p["words"]]) for p in parts).decode())
         return pd.Series(out)
 
-    joined = documents.withColumn("_size", F.regexp_count("text", F.lit(WORD))).join(stretches, "doc_id")
+    joined = rows.join(stretches, "_row")
     whole = joined.where("_taken = _size").select(*documents.columns)
     part = joined.where("_taken <> _size").withColumn("text", cut("text", "_stretches"))
     if "n_chars" in documents.columns:

@@ -49,6 +49,15 @@ def test_mix_comes_near_its_targets(documents, empty, texts):
     assert all(set(t.encode().split()) <= set(texts[i].encode().split()) for i, t in whole.items())
 
 
+def test_mix_keeps_rows_without_an_id_or_with_a_shared_one(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(300)) for name in "abcd"]
+    given = [(None, texts[0]), (None, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3])]
+    df = spark.createDataFrame([(i, t, "s") for i, t in given], "doc_id long, text string, source string").repartition(3)
+    got = [(r.doc_id, r.text) for r in mixing.mixed_documents(df).collect()]
+    assert all(given.count(row) <= got.count(row) <= 2 * given.count(row) for row in given)
+    assert all(any(i == j and set(t.split()) <= set(u.split()) for j, u in given) and len(t.split()) == len(set(t.split())) for i, t in got)
+
+
 def test_nearest_vectors_equal_all_products(spark):
     random = np.random.default_rng(1)
     vectors = [(k, [float(x) for x in random.normal(0, 1, 6)]) for k in range(300)] + [(k, [0.5] * 6) for k in range(300, 340)]
