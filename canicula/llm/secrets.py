@@ -1,7 +1,8 @@
 """Find secrets in texts and tell them from harmless look-alikes.
 
 Any long run of letters and digits that holds a digit, or capitals alone, is a
-candidate.  A random forest trained on labelled findings then judges it by its
+candidate, and so is every value that follows a word such as "password" and an
+equals sign or colon, whatever its length and characters.  A random forest trained on labelled findings then judges it by its
 length, its characters and the transitions between them, how much of it consists
 of dictionary words, whether it is part of a path, and the words around it.
 """
@@ -31,7 +32,11 @@ FOUND = "doc_id long, start long, length long, score double, is_secret boolean"
 SECRET_WORDS = {"access", "api", "apikey", "auth", "bearer", "credential", "key", "passwd", "password", "private", "pwd", "secret", "token"}
 HARMLESS_WORDS = {"build", "checksum", "commit", "digest", "etag", "hash", "id", "md5", "revision", "sha", "sha1", "sha256", "uuid", "version"}
 
-# Characters of candidates stay; anything else ends one.
+_NAMES = tuple(w.encode() for w in sorted(SECRET_WORDS))
+# A value in quotes, which may hold spaces, or else all up to the next space.
+_VALUE = re.compile(rb"""[=:>]*\s*(?:"((?:[^"\\\n]|\\.)+)"|'((?:[^'\\\n]|\\.)+)'|`([^`\n]+)`|(\S+))""")
+
+# Characters of a run stay; anything else ends one.
 _RUN = np.full(256, 32, dtype=np.uint8)
 for _c in b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-":
     _RUN[_c] = _c
@@ -115,21 +120,35 @@ class Judge:
         return votes / max(1, len(self.trees))
 
 
+def _named_values(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Byte bounds of the values that follow a secret word and ``=`` or ``:``."""
+    raw, signs = data.tobytes(), np.flatnonzero((data == ord("=")) | (data == ord(":")))
+    for sign, d in zip(signs.tolist(), (np.searchsorted(offsets, signs, side="right") - 1).tolist()):
+        name = raw[max(int(offsets[d]), sign - NEAR_CHARS):sign].rstrip(b" \t\"'`\\])")
+        if name.lower().endswith(_NAMES) and (value := _VALUE.match(raw, sign + 1, int(offsets[d + 1]))):
+            start, end = value.span(value.lastindex)
+            if value.lastindex == 4:
+                end = start + len(value[4].rstrip(b",;"))
+            if end > start:
+                yield start, end
+
+
 def _scan(batches: Iterator[pa.RecordBatch], judge: Judge) -> Iterator[pa.RecordBatch]:
     names = [f.split()[0] for f in FOUND.split(", ")]
     for batch in batches:
         ids, rows = batch.column("doc_id").to_pylist(), []
         for row, data, offsets in utf8_groups(batch.column("text")):
-            starts, ends, first = word_bounds(_RUN[data], offsets)
+            starts, ends, _ = word_bounds(_RUN[data], offsets)
             long = np.flatnonzero(ends - starts >= MIN_LENGTH)
             digits, lower = (np.append(0, np.cumsum(table[data])) for table in (_DIGIT, _LOWER))
             a, b = starts[long], ends[long]
-            for k in long[(digits[b] > digits[a]) | (lower[b] == lower[a])]:
-                d = int(np.searchsorted(first, k, side="right")) - 1
-                a, b, top, end = int(starts[k]), int(ends[k]), int(offsets[d]), int(offsets[d + 1])
+            runs = long[(digits[b] > digits[a]) | (lower[b] == lower[a])]
+            for a, b in sorted({*zip(starts[runs].tolist(), ends[runs].tolist()), *_named_values(data, offsets)}):
+                d = int(np.searchsorted(offsets, a, side="right")) - 1
+                top, end = int(offsets[d]), int(offsets[d + 1])
                 text = lambda i, j: data[i:j].tobytes().decode(errors="ignore")
                 score = judge.score(text(max(top, a - NEAR_CHARS), a), text(a, b), text(b, min(end, b + NEAR_CHARS)))
-                rows.append((ids[row + d], len(text(top, a)), b - a, score, score >= MIN_SCORE))
+                rows.append((ids[row + d], len(text(top, a)), len(text(a, b)), score, score >= MIN_SCORE))
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=names)
 
@@ -150,7 +169,8 @@ def find_secrets(documents: DataFrame, judge: Judge) -> DataFrame:
     """Every candidate in every whole text, with its place in characters, its
     score and whether it counts as a secret; the candidate itself is not repeated.
 
-    A null or empty text has none.
+    A value and a long run inside it are candidates of their own.  A null or
+    empty text has none.
     """
     learned = documents.sparkSession.sparkContext.broadcast(vars(judge))
 

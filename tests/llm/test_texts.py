@@ -152,3 +152,15 @@ def test_secrets_and_look_alikes(spark, empty):
     got = found(secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string"), judge))
     assert {i: (r.start, r.length, r.is_secret) for i, r in got.items()} == {1: (13, 20, True), 2: (11, 40, False)}
     assert secrets.find_secrets(empty, judge).count() == 0
+
+
+def test_values_after_a_secret_word_are_judged_whatever_they_hold(spark):
+    """Passwords here are made up for the test."""
+    digest = [sha256(str(k).encode()).hexdigest() for k in range(200)]
+    labelled = [("x password=", f"{d[:3]}!{d[3:5].upper()}${d[5:8]}", " y", True) for d in digest] + [("x key: ", "kalomire"[k % 4:], " y", False) for k in range(200)]
+    judge = secrets.train_judge(spark.createDataFrame(labelled, "before string, candidate string, after string, is_secret boolean"))
+    values = {1: ("été password=", "Xk9!r$2vQ", ", end"), 2: ('{"db_password" : "', "tá lo mi", '"}'), 3: ("TOKEN: ", "kalomirelokami", "\nend"), 4: ("pwd=", "a1", "")}
+    texts = [(i, "".join(v)) for i, v in values.items()] + [(5, "password:"), (6, "plain: text = word")]
+    got = secrets.find_secrets(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), judge).collect()
+    assert {(r.doc_id, r.start, r.length) for r in got} == {(i, len(b), len(v)) for i, (b, v, _) in values.items()}
+    assert found(spark.createDataFrame(got))[1].is_secret
