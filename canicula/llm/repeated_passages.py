@@ -6,8 +6,11 @@ with one anchor form a segment.  Segments whose anchor occurs once cannot repeat
 the others go to a shard by their anchor, where an FM-index over the shard's
 segments tells which of their windows start in two or more places.
 
-Equal segments are indexed once, with their number, so a passage that a third of
-all documents share costs a shard no more than one in a few.
+Equal segments are indexed once, with their number, so the inside of a passage that
+a third of all documents share costs a shard no more than one in a few.  At its edges
+segments hold each document's own words and all differ.  Where an anchor has many
+distinct segments, they are cut into single windows, which go to shards by their words:
+equal windows still meet, and no shard gets all of them.
 """
 
 from __future__ import annotations
@@ -32,18 +35,21 @@ SEGMENT_WINDOWS = 32
 SLOT_BITS = 27
 SLOT_BUCKETS = 64
 SHARD_WORDS = 1_000_000
+#: Anchors with more distinct segments than this have them cut into single windows.
+ANCHOR_SEGMENTS = 4_000
 
 _SEGMENTS = pa.schema([("doc", pa.int64()), ("version", pa.int32()), ("first_window", pa.int32()), ("segment", pa.int64()),
                        ("shard", pa.int32()), ("segments", pa.binary()), ("sizes", pa.binary()), ("weights", pa.binary()), ("codes", pa.binary())])
 _SEGMENTS_DDL = "doc long, version int, first_window int, segment long, shard int, segments binary, sizes binary, weights binary, codes binary"
 
 
-def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Segments of a group of documents: first window, number of windows, anchor, and
-    whether the anchor stands in it twice, as it does where a text repeats itself at once."""
+def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Segments of a group of documents: first window, number of windows, anchor, whether
+    the anchor stands in it twice, as it does where a text repeats itself at once, and a
+    number that equal segments share."""
     at, owner = window_starts(words.first, WINDOW)
     if not len(at):
-        return at, at, np.zeros(0, np.uint64), np.zeros(0, dtype=bool)
+        return at, at, np.zeros(0, np.uint64), np.zeros(0, dtype=bool), np.zeros(0, np.uint64)
     grams = window_hashes(words.hashes, ANCHOR_WORDS)
     least, reach, wanted = grams, 1, WINDOW - ANCHOR_WORDS + 1
     while reach < wanted:
@@ -59,7 +65,8 @@ def _anchored(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     segment = np.repeat(np.arange(len(first)), span)
     inside = np.arange(span.sum()) - np.repeat(np.cumsum(span) - span, span)
     twice = np.bincount(segment, grams[at[first][segment] + inside] == anchor[first][segment], minlength=len(first)) > 1
-    return at[first], count, anchor[first], twice
+    total = np.append(np.uint64(0), np.cumsum(grams, dtype=np.uint64))
+    return at[first], count, anchor[first], twice, mix(total[at[first] + span] - total[at[first]]) ^ anchor[first]
 
 
 def _slots(anchor: np.ndarray) -> np.ndarray:
@@ -67,49 +74,62 @@ def _slots(anchor: np.ndarray) -> np.ndarray:
 
 
 def _count_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Slots of a batch's anchors by bucket; one that occurs more than once is passed on twice."""
+    """Slots of a batch's anchors by bucket, once for each distinct segment; one that occurs more than once is passed on twice at least."""
     width = SLOT_BITS - SLOT_BUCKETS.bit_length() + 1
     for batch in batches:
-        slots = [np.zeros(0, np.int64)]
+        slots, again, names = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for _, data, offsets in utf8_groups(batch.column("text")):
-            _, _, anchor, twice = _anchored(find_words(data, offsets))
-            slots += [_slots(anchor), _slots(anchor[twice])]
-        slot, count = np.unique(np.concatenate(slots), return_counts=True)
-        slot = np.sort(np.append(slot, slot[count > 1]))
+            _, _, anchor, twice, name = _anchored(find_words(data, offsets))
+            slots.append(_slots(anchor))
+            again.append(_slots(anchor[twice]))
+            names.append(name)
+        slots = np.concatenate(slots)
+        distinct = slots[np.unique(np.concatenate(names), return_index=True)[1]]
+        slot, count = np.unique(np.concatenate([slots, *again]), return_counts=True)
+        known, segments = np.unique(distinct, return_counts=True)
+        slot = np.sort(np.append(distinct, np.setdiff1d(slot[count > 1], known[segments > 1])))
         cuts = np.searchsorted(slot, np.arange(SLOT_BUCKETS + 1) << width)
         parts = [(slot[a:b] & ((1 << width) - 1)).astype(np.uint32).tobytes() for a, b in zip(cuts, cuts[1:])]
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(SLOT_BUCKETS, dtype=np.int32)), pa.array(parts, pa.binary())], names=["bucket", "slots"])
 
 
-def _repeated_slots(table: pa.Table) -> pa.Table:
+def _repeated_slots(table: pa.Table, most: int) -> pa.Table:
+    """Flags of a bucket's slots that occur more than once, those with more than ``most`` segments, and how many segments both have."""
     seen = np.zeros(1 << (SLOT_BITS - SLOT_BUCKETS.bit_length() + 1), np.int32)
     for part in table.column("slots").to_pylist():
         slot, count = np.unique(np.frombuffer(part, np.uint32), return_counts=True)
         seen[slot] += count.astype(np.int32)
+    crowded = np.flatnonzero(seen > most)
     return pa.table({"bucket": table.column("bucket").slice(0, 1), "flags": pa.array([np.packbits(seen > 1).tobytes()], pa.binary()),
-                     "segments": pa.array([int(seen[seen > 1].sum())], pa.int64())})
+                     "segments": pa.array([int(seen[seen > 1].sum())], pa.int64()),
+                     "crowded": pa.array([crowded.astype(np.uint32).tobytes()], pa.binary()), "cut": pa.array([int(seen[crowded].sum())], pa.int64())})
 
 
-def _cut_segments(batches: Iterator[pa.RecordBatch], flags: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
-    """Segments whose anchor may repeat: where each stands, and for each shard what the batch's distinct ones hold."""
+def _cut_segments(batches: Iterator[pa.RecordBatch], flags: np.ndarray, crowded: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """Segments whose anchor may repeat: where each stands, and for each shard what the batch's distinct ones hold.
+    Those with an anchor in one of the ``crowded`` slots (in ascending order) become single windows."""
     for batch in batches:
         ids, versions, codes = batch.column("doc").to_numpy(), batch.column("version").to_numpy(), []
         where: list[np.ndarray] = []
         for row, data, offsets in utf8_groups(batch.column("text")):
             words = find_words(data, offsets)
-            start, count, anchor, _ = _anchored(words)
+            start, count, anchor, _, _ = _anchored(words)
             slot = _slots(anchor)
             may = (flags[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1).astype(bool)
-            start, size, anchor = start[may], count[may] + WINDOW - 1, anchor[may]
+            start, count, anchor, slot = start[may], count[may], anchor[may], slot[may]
             if not len(start):
                 continue
+            single = np.searchsorted(crowded, slot, side="right") > np.searchsorted(crowded, slot)
+            parts = np.where(single, count, 1)
+            start = np.repeat(start, parts) + np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+            size, anchor, single = np.repeat(np.where(single, 1, count), parts) + WINDOW - 1, np.repeat(anchor, parts), np.repeat(single, parts)
             before = np.cumsum(size) - size
             place = np.arange(size.sum()) - np.repeat(before, size)
             held = words.hashes[np.repeat(start, size) + place]
             name = mix(np.add.reduceat(mix(held + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), before) + size.astype(np.uint64))
             doc = np.searchsorted(words.first, start, side="right") - 1
             where.append(np.stack([ids[row + doc], versions[row + doc], start - words.first[doc], name.view(np.int64),
-                                   (mix(anchor) % np.uint64(shards)).astype(np.int64), size]))
+                                   (mix(np.where(single, name, anchor)) % np.uint64(shards)).astype(np.int64), size]))
             codes.append((held >> np.uint64(32)).astype(np.uint32))
         if not where:
             continue
@@ -197,14 +217,18 @@ def without_repeated_passages(documents: DataFrame, with_text: bool = True) -> D
     spark = documents.sparkSession
     number = F.col("doc_id").cast("long")
     texts = documents.select(number.alias("doc_id"), F.coalesce(number, F.xxhash64("text")).alias("doc"), F.hash("text").alias("version"), "text")
-    counted = texts.select("text").mapInArrow(_count_anchors, "bucket int, slots binary").groupBy("bucket") \
-        .applyInArrow(_repeated_slots, "bucket int, flags binary, segments long").collect()  # 2**SLOT_BITS bits in all
+    most = ANCHOR_SEGMENTS
+    counted = texts.select("text").mapInArrow(_count_anchors, "bucket int, slots binary").groupBy("bucket").applyInArrow(
+        lambda table: _repeated_slots(table, most), "bucket int, flags binary, segments long, crowded binary, cut long").collect()  # 2**SLOT_BITS bits in all
     flags = np.zeros((SLOT_BUCKETS, (1 << SLOT_BITS) // SLOT_BUCKETS // 8), np.uint8)
     for r in counted:
         flags[r.bucket] = np.frombuffer(r.flags, np.uint8)
-    shards = 1 + sum(r.segments for r in counted) * (WINDOW + 12) // SHARD_WORDS
-    sent = spark.sparkContext.broadcast(flags.ravel())
-    segments = stored(texts.drop("doc_id").mapInArrow(lambda batches: _cut_segments(batches, sent.value, shards), _SEGMENTS_DDL), "segments")
+    crowded = np.sort(np.concatenate([np.zeros(0, np.int64), *[
+        np.frombuffer(r.crowded, np.uint32) + r.bucket * ((1 << SLOT_BITS) // SLOT_BUCKETS) for r in counted]]).astype(np.int64))
+    # A segment has about 13 windows.
+    shards = 1 + sum(r.segments * (WINDOW + 12) + r.cut * 12 * WINDOW for r in counted) // SHARD_WORDS
+    sent = spark.sparkContext.broadcast((flags.ravel(), crowded))
+    segments = stored(texts.drop("doc_id").mapInArrow(lambda batches: _cut_segments(batches, *sent.value, shards), _SEGMENTS_DDL), "segments")
     found = segments.where("shard is not null").select("shard", "segments", "sizes", "weights", "codes") \
         .groupBy("shard").applyInArrow(_search_shard, "segment long, windows long")
     repeats = segments.where("shard is null").select("doc", "version", "first_window", "segment").join(found, "segment") \

@@ -8,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from canicula.llm import decontamination, languages, near_duplicates, repeated_passages, secrets, token_files
 from canicula.llm.storage import new_folder
@@ -73,6 +74,25 @@ def test_repeated_passages_equal_counted_windows(documents, empty, texts):
     assert repeated_passages.without_repeated_passages(empty).count() == 0
 
 
+def test_edges_of_a_frequent_passage_are_spread_over_shards(spark, monkeypatch):
+    from tests.llm.conftest import prose
+
+    passage = prose(1, 60)
+    words = {k: prose(1000 + k, 40) + passage + prose(5000 + k, 40) for k in range(300)}
+    df = spark.createDataFrame([(k, " ".join(w)) for k, w in words.items()], "doc_id long, text string").repartition(3)
+    tables, store = [], repeated_passages.stored
+    monkeypatch.setattr(repeated_passages, "ANCHOR_SEGMENTS", 50)
+    monkeypatch.setattr(repeated_passages, "SHARD_WORDS", 5_000)
+    monkeypatch.setattr(repeated_passages, "stored", lambda *a: tables.append(store(*a)) or tables[-1])
+    got = found(repeated_passages.without_repeated_passages(df))
+    windows = Counter(tuple(w[k:k + 35]) for w in words.values() for k in range(len(w) - 34))
+    for i, w in words.items():
+        gone = {j for k in range(len(w) - 34) if windows[tuple(w[k:k + 35])] > 1 for j in range(k, k + 35)}
+        assert got[i].text == " ".join(x for j, x in enumerate(w) if j not in gone)
+    held = [r.held for r in tables[0].where("shard is not null").groupBy("shard").agg(F.sum(F.length("codes") / 4).alias("held")).collect()]
+    assert max(held) < 3 * 5_000 and max(held) < sum(held) / 10
+
+
 def test_rows_without_an_id_or_with_a_shared_one(spark, texts):
     shared = [(None, texts[13]), (None, texts[14]), (5, texts[13]), (5, texts[1]), (5, None), (6, texts[1]), (6, texts[1]), (None, None), (None, texts[16])]
     df = spark.createDataFrame(shared, "doc_id long, text string").repartition(3)
