@@ -55,7 +55,7 @@ def ranked_paths(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
     """The messages on each tree's best paths: ``tree_id, leaf_id, branch_rank,
     node_id, turn`` with turns counted from the root, 0.
 
-    A message whose parent is null or unknown is a root.  Equal scores go to the
+    Messages whose ``tree_id`` is null are left out.  A message whose parent is null or unknown is a root.  Equal scores go to the
     smaller leaf.  Messages that reply to each other in a ring have no root and are left out.
     """
     tables = ancestor_tables(messages)
@@ -86,15 +86,18 @@ def format_threads(messages: DataFrame, paths_per_tree: int = 1) -> DataFrame:
 
     ``messages`` has ``tree_id, node_id, parent_id, role, text, score``; a null
     role or text counts as empty.  The parts of one ``(tree_id, leaf_id)`` in
-    order of ``turn`` are the conversation.  ``loss_start`` and ``loss_chars``
+    order of ``turn`` are the conversation; messages without a ``tree_id`` are one
+    tree.  ``loss_start`` and ``loss_chars``
     mark the characters of a part that a model learns from: what the assistant
     says, without markers; other turns have none.
     """
+    # Joins drop null keys; a struct that holds a null is none.
+    messages = messages.withColumn("tree_id", F.struct(F.col("tree_id").alias("id")))
     said = messages.select("tree_id", "node_id", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     head = F.concat(F.lit("### "), escaped(F.col("role")), F.lit(": "))
     body, learned = escaped(F.col("text")), F.col("role") == LEARNED_ROLE
     return ranked_paths(messages, paths_per_tree).join(said, ["tree_id", "node_id"]).select(
-        "tree_id", "leaf_id", "branch_rank", "turn", F.concat(head, body, F.lit("</turn>\n")).alias("formatted"),
+        F.col("tree_id.id").alias("tree_id"), "leaf_id", "branch_rank", "turn", F.concat(head, body, F.lit("</turn>\n")).alias("formatted"),
         F.when(learned, F.length(head) + 1).alias("loss_start"), F.when(learned, F.length(body)).alias("loss_chars"))
 
 
@@ -122,13 +125,13 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def row() -> pa.RecordBatch:
         values = [conversation, counts[0], said.hexdigest(), counts[1], learned.hexdigest(), counts[2]]
-        return pa.RecordBatch.from_arrays([pa.array([v]) for v in values], names=names)
+        return pa.RecordBatch.from_arrays([pa.array([values[0]], pa.int64()), *[pa.array([v]) for v in values[1:]]], names=names)
 
     for batch in batches:
         done = []
         for part in batch.to_pylist():
             if part["tree_id"] != conversation:
-                if conversation is not None:
+                if counts[0]:
                     done.append(row())
                 conversation, counts, said, learned = part["tree_id"], [0, 0, 0], sha256(), sha256()
             said.update(f"{part['role']}\n{part['text']}\n".encode())
@@ -136,7 +139,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts = [counts[0] + 1, counts[1] + len(part["learned"] or ""), counts[2] + part["chars"]]
         if done:
             yield pa.Table.from_batches(done).combine_chunks().to_batches()[0]
-    if conversation is not None:
+    if counts[0]:
         yield row()
 
 

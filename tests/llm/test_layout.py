@@ -93,3 +93,10 @@ def test_threads_follow_the_best_branch_and_read_back(spark):
         (1, 0, "user", hard, None), (1, 1, "assistant", hard, hard), (1, 2, "user", "", None), (1, 3, "assistant", "\n\n", "\n\n"), (3, 0, "", "", None)]
     assert conversations.format_threads(messages, paths_per_tree=2).select("leaf_id").where("tree_id = 1").distinct().count() == 2
     assert conversations.format_threads(messages.limit(0)).count() == 0
+
+
+def test_turns_without_a_conversation_id_are_one_conversation(spark):
+    """Chat turns made up for the test."""
+    rows = [(None, 0, "user", "hello"), (None, 1, "assistant", "good day"), (4, 0, "user", "hello"), (None, 2, "user", "bye")]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    assert {r.conv_id: (r.n_turns, r.loss_chars) for r in conversations.conversation_digests(table).collect()} == {None: (3, 8), 4: (1, 0)}
