@@ -32,6 +32,7 @@ SAMPLE_ROWS = 40_000
 HELD_OUT_FOLDS = 5
 SMOOTHING = 1.0       # pseudo-counts of a feature, shared out like the classes
 CERTAINTY = 4.0       # standard errors a log-count ratio must lie away from 0
+LEAST_RATIO = 1.0     # and its least size: e times likelier on one side
 STEPS = 300
 PENALTY = 1e-3
 
@@ -73,8 +74,10 @@ def features(data: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple
         at = np.flatnonzero(wanted[buckets])
         text = np.searchsorted(starts, at, side="right") - 1
         inside = at + width <= starts[text + 1]
-        found.append(text[inside] << BUCKET_BITS | buckets[at[inside]])
-    pairs = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]))
+        # A group holds 4,096 texts at most, so a pair fits 32 bits.
+        found.append(text[inside].astype(np.uint32) << np.uint32(BUCKET_BITS) | buckets[at[inside]])
+    pairs = np.sort(np.concatenate([*found, np.zeros(0, np.uint32)]))
+    pairs = pairs[np.append(True, pairs[1:] != pairs[:-1])[:len(pairs)]].astype(np.int64)
     return pairs >> BUCKET_BITS, pairs & (BUCKETS - 1)
 
 
@@ -106,7 +109,7 @@ def log_count_ratios(sample: DataFrame) -> DataFrame:
     ratio = F.log(in_toxic / max(toxic, 1)) - F.log(in_other / max(other, 1))
     error = F.sqrt(1 / (in_toxic + share) + 1 / (in_other + 1 - share))
     return counts.select("bucket", ratio.alias("ratio"), error.alias("error")) \
-        .where(F.abs("ratio") >= CERTAINTY * F.col("error")).select("bucket", "ratio")
+        .where(F.abs("ratio") >= F.greatest(F.lit(LEAST_RATIO), CERTAINTY * F.col("error"))).select("bucket", "ratio")
 
 
 def fit_weights(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, toxic: np.ndarray, width: int) -> tuple[np.ndarray, float]:
