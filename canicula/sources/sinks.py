@@ -69,7 +69,7 @@ def partition_columns(layout: str) -> list[str]:
     return [c for c, _, _ in LAYOUTS[layout]["partitions"]]
 
 
-def _sql_literal(v) -> str:
+def sql_literal(v) -> str:
     if v is None:
         return "NULL"
     if isinstance(v, str):
@@ -77,6 +77,11 @@ def _sql_literal(v) -> str:
     return repr(v)
 
 
+def partition_spec(values: Mapping[str, object]) -> str:
+    """Partition values as SQL writes them: ``percentile = 98, event_kind = 'trefhtmx'``."""
+    return ", ".join(f"{k} = {sql_literal(v)}" for k, v in values.items())
+
+
 @dataclass
 class Workspace:
     """A database that holds the result tables of one workflow."""
@@ -95,7 +100,7 @@ class Workspace:
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, location: str | None = None) -> "Workspace":
-        loc = f" LOCATION {_sql_literal(location)}" if location else ""
+        loc = f" LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{loc}")
         if location is None:
             location = spark.sql(f"DESCRIBE DATABASE `{database}`") \
@@ -116,11 +121,11 @@ class ResultTable:
         return self.spark.catalog.tableExists(self.name.replace("`", ""))
 
     def create_if_absent(self, comment: str = "extreme-event days with their series metrics") -> "ResultTable":
-        cols = ",\n  ".join(f"`{c}` {t} COMMENT {_sql_literal(m)}" for c, t, m in table_columns(self.layout))
+        cols = ",\n  ".join(f"`{c}` {t} COMMENT {sql_literal(m)}" for c, t, m in table_columns(self.layout))
         parts = ", ".join(partition_columns(self.layout))
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} (\n  {cols}\n) USING parquet "
-            f"PARTITIONED BY ({parts}) COMMENT {_sql_literal(comment)}")
+            f"PARTITIONED BY ({parts}) COMMENT {sql_literal(comment)}")
         return self
 
     def _aligned(self, df: DataFrame) -> DataFrame:
@@ -144,12 +149,20 @@ class ResultTable:
         if not spec:
             self.spark.sql(f"TRUNCATE TABLE {self.name}")
             return
-        where = ", ".join(f"{k} = {_sql_literal(v)}" for k, v in spec.items())
-        self.spark.sql(f"TRUNCATE TABLE {self.name} PARTITION ({where})")
+        self.spark.sql(f"TRUNCATE TABLE {self.name} PARTITION ({partition_spec(spec)})")
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
+    def refresh(self) -> None:
+        """Forget cached file listings."""
+        self.spark.sql(f"REFRESH TABLE {self.name}")
+
+    def location(self) -> str:
+        """The folder that holds the table's files."""
+        return self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}") \
+            .where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
     def partition_counts(self) -> DataFrame:
         parts = partition_columns(self.layout)
         return self.read().groupBy(*parts).agg(F.count(F.lit(1)).alias("rows"))
