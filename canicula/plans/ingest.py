@@ -12,10 +12,11 @@ touches, not a member's whole history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from canicula.operators.run_blocks import events_over_years, yearly_runs
 from canicula.plans.extremes import labelled_extremes
 from canicula.plans.quality import clean_observations
 from canicula.session import ensure_checkpoint_dir
@@ -28,13 +29,14 @@ SCHEMAS = {"trefhtmx": TMAX_SCHEMA, "prect": PRECIP_SCHEMA}
 CLEAN_PARTITIONS = ["member_id", "year"]
 
 
-def write_clean(clean: DataFrame, clean_path: str) -> None:
+def write_clean(clean: DataFrame, clean_path: str, by_series: bool = False) -> None:
     """Write clean rows partitioned by member and year, replacing the
     partitions written (all of them unless dynamic partition overwrite is
-    set)."""
-    with_year = clean.withColumn("year", F.year("time"))
-    clustered(with_year, CLEAN_PARTITIONS).write.mode("overwrite") \
-        .partitionBy(*CLEAN_PARTITIONS).parquet(clean_path)
+    set).  ``by_series`` sorts each file by cell and time."""
+    rows = clustered(clean.withColumn("year", F.year("time")), CLEAN_PARTITIONS)
+    if by_series:
+        rows = rows.sortWithinPartitions(*CLEAN_PARTITIONS, "lat", "lon", "time")
+    rows.write.mode("overwrite").partitionBy(*CLEAN_PARTITIONS).parquet(clean_path)
 
 
 def read_clean(spark: SparkSession, clean_path: str, schema) -> DataFrame:
@@ -43,8 +45,10 @@ def read_clean(spark: SparkSession, clean_path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(clean_path).select(*[f.name for f in schema.fields])
 
 
-def resolve_latest(good: DataFrame, value_col: str) -> DataFrame:
-    """One row per member, cell and time: the latest load wins."""
+def resolve_latest(good: DataFrame, value_col: str, by_date: bool = False) -> DataFrame:
+    """One row per member, cell and time (or date): the latest load wins."""
+    if by_date:
+        return latest_per_key(good.withColumn("_date", F.to_date("time")), [*SERIES_KEYS, "_date"], value_col=value_col).drop("_date")
     return latest_per_key(good, KEY, carry=(), value_col=value_col)
 
 
@@ -108,8 +112,49 @@ def extremes_from_clean_table(spark: SparkSession, data_dir: str, p: float = 0.9
     return labelled_extremes(daily, "trefhtmx", p)
 
 
+def fixed_threshold_event_list(spark: SparkSession, data_dir: str, threshold: float = 305.0, min_duration: int = 3) -> DataFrame:
+    """One row per heat wave of every member and cell against one absolute
+    temperature, from a clean table stored by member and year.
+
+    The daily rows stay where they are; only runs of hot days move.
+    """
+    run = new_run_path(spark, "tmax-by-year")
+    good, bad = clean_observations(read_validated(spark, table_path(data_dir, "tmax_daily"), TMAX_SCHEMA), "trefhtmx", any_date=True)
+    bad.write.mode("overwrite").parquet(f"{run}/quarantine")
+    write_clean(resolve_latest(good, "trefhtmx", by_date=True).select(*[f.name for f in TMAX_SCHEMA.fields]), f"{run}/clean", by_series=True)
+    daily = read_clean(spark, f"{run}/clean", TMAX_SCHEMA).withColumnRenamed("trefhtmx", "value")
+    return events_over_years(yearly_runs(daily, SERIES_KEYS, threshold), SERIES_KEYS, min_duration)
+
+
+def touched_partitions(rows: DataFrame) -> list[tuple[int, int]]:
+    """The members and years that rows belong to: control data, one pair for
+    each partition of a clean table at most."""
+    pairs = rows.where(F.col("member_id").isNotNull() & F.col("time").isNotNull()).select("member_id", F.year("time").alias("year")).distinct()
+    return sorted((r.member_id, r.year) for r in pairs.collect())
+
+
+def in_partitions(pairs: list[tuple[int, int]]) -> Column:
+    """Condition on ``member_id`` and ``year`` that lets a scan skip all other partitions."""
+    years: dict[int, list[int]] = {}
+    for member, year in pairs:
+        years.setdefault(member, []).append(year)
+    inside = F.lit(False)
+    for member, own in years.items():
+        inside = inside | ((F.col("member_id") == member) & F.col("year").isin(own))
+    return inside
+
+
+def read_partitions(spark: SparkSession, clean_path: str, value_col: str, pairs: list[tuple[int, int]]) -> DataFrame:
+    """Rows of some members and years of a clean table."""
+    # The partition column is declared: a table without rows yet has none to show it.
+    schema = SCHEMAS[value_col]
+    table = spark.read.schema(T.StructType([*schema.fields, T.StructField("year", T.IntegerType())])).parquet(clean_path)
+    return table.where(in_partitions(pairs)).select(*[f.name for f in schema.fields])
+
+
 def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, value_col: str,
-                   quarantine_path: str, quarantine_mode: str = "append", any_date: bool = False) -> DataFrame:
+                   quarantine_path: str, quarantine_mode: str = "append", any_date: bool = False,
+                   by_date: bool = False) -> DataFrame:
     """Upsert a delivery of raw rows into a clean table in place, by key.
 
     Only the (member, year) partitions the delivery touches are rewritten
@@ -117,22 +162,16 @@ def merge_delivery(spark: SparkSession, clean_path: str, delivery: DataFrame, va
     keys are inserted; nothing is deleted.  The merged partitions are
     checkpointed before the overwrite, so the job never reads files it is
     replacing, and merging the same delivery again changes nothing.
+    ``by_date`` keeps one row per date, in files sorted by cell and time.
     """
     ensure_checkpoint_dir(spark)
     schema = SCHEMAS[value_col]
     cols = [f.name for f in schema.fields]
     good, bad = clean_observations(delivery.select(*cols), value_col, any_date)
     bad.write.mode(quarantine_mode).parquet(quarantine_path)
-    # The partition column is declared: a table without rows yet has none to show it.
-    table = spark.read.schema(T.StructType([*schema.fields, T.StructField("year", T.IntegerType())])).parquet(clean_path)
-    # One row for each member at most; as literals they let the scan skip all other partitions.
-    touched = good.groupBy("member_id").agg(F.collect_set(F.year("time")).alias("years")).collect()
-    in_touched = F.lit(False)
-    for r in touched:
-        in_touched = in_touched | ((F.col("member_id") == r.member_id) & F.col("year").isin(r.years))
-    current = table.where(in_touched).select(*cols)
-    merged = resolve_latest(current.unionByName(good), value_col).select(*cols)
+    current = read_partitions(spark, clean_path, value_col, touched_partitions(good))
+    merged = resolve_latest(current.unionByName(good), value_col, by_date).select(*cols)
     merged = merged.checkpoint(eager=True)
     with replacing_partitions(spark):
-        write_clean(merged, clean_path)
+        write_clean(merged, clean_path, by_series=by_date)
     return read_clean(spark, clean_path, schema)

@@ -26,16 +26,16 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def upsert_batch(spark: SparkSession, batch: DataFrame, value_col: str, clean_path: str,
-                 quarantine_path: str, batch_id: int, any_date: bool = False) -> None:
-    """Merge one micro-batch of raw rows into the clean table."""
+                 quarantine_path: str, batch_id: int, any_date: bool = False, by_date: bool = False) -> None:
+    """Merge one micro-batch of raw rows into the clean table (see ``merge_delivery``)."""
     schema = SCHEMAS[value_col]
     cols = [f.name for f in schema.fields]
     if not _path_exists(spark, clean_path):
         good, bad = clean_observations(batch.select(*cols), value_col, any_date)
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        write_clean(resolve_latest(good, value_col).select(*cols), clean_path)
+        write_clean(resolve_latest(good, value_col, by_date).select(*cols), clean_path, by_series=by_date)
         return
-    merge_delivery(spark, clean_path, batch, value_col, f"{quarantine_path}/batch={batch_id}", "overwrite", any_date)
+    merge_delivery(spark, clean_path, batch, value_col, f"{quarantine_path}/batch={batch_id}", "overwrite", any_date, by_date)
 
 
 def start_ingest_stream(spark: SparkSession, source_dir: str, value_col: str, clean_path: str,
