@@ -179,7 +179,7 @@ def mark_event_days(daily: DataFrame, keys: Sequence[str], p: float, min_duratio
 RUN_ANNOTATIONS = ("run_length", "frequence", "total_duration", "mean_climate_index", "series_runs")
 
 
-def annotate_runs(runs: DataFrame, series: Sequence[str], min_duration: int) -> DataFrame:
+def annotate_runs(runs: DataFrame, series: Sequence[str], min_duration: int | Column) -> DataFrame:
     """Add to every hot row its run's length and its series' metrics under the
     minimum-duration rule: ``frequence`` (events), ``total_duration`` (event
     days), ``mean_climate_index`` (mean value over all event days, NULL
@@ -188,9 +188,11 @@ def annotate_runs(runs: DataFrame, series: Sequence[str], min_duration: int) ->
     The metrics are conditional aggregates over all hot rows of the series,
     so they are windows on the partitioning ``number_runs`` already has and
     need no exchange; filtering to events afterwards changes no value.
+    ``min_duration`` is a number, or a column that is the same for all rows
+    of a series.
     """
     runs = runs.drop(*[c for c in RUN_ANNOTATIONS if c in runs.columns])
-    is_event = F.col("run_length") >= int(min_duration)
+    is_event = F.col("run_length") >= min_duration
     sw = Window.partitionBy(*series)
     return (add_run_lengths(runs, series)
             .withColumn("frequence", F.sum(F.when(is_event, F.col("run_start")).otherwise(0)).over(sw))
@@ -248,7 +250,7 @@ class Detection:
 
     runs: DataFrame
     series: list[str]
-    min_duration: int
+    min_duration: int | Column
 
     def events(self) -> DataFrame:
         """Days of runs lasting at least the minimum duration."""

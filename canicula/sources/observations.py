@@ -11,10 +11,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canicula.functions import clean_value, in_period
+from canicula.functions.columns import parse_time_text
 
 SERIES_KEYS = ("member_id", "lat", "lon")
 
@@ -53,6 +54,22 @@ def with_usual_names(raw: DataFrame, value_col: str, *, lat: str = "lat", lon: s
                       F.col(f"`{time}`").alias("time"), "loaded_at", F.col(f"`{value_col}`").alias(value_col))
 
 
+def read_own_observations(spark: SparkSession, path: str, value_col: str, *, lat: str = "lat", lon: str = "lon",
+                          time: str = "time") -> DataFrame:
+    """Observations from a user's CSV files with a header, under the names the jobs use.
+
+    Columns are found by name, in any order.  A value that is no number, or
+    no time, becomes NULL.  Files without ``loaded_at`` count as one load.
+    """
+    text = spark.read.option("header", True).csv(path)
+    if "loaded_at" not in text.columns:
+        text = text.withColumn("loaded_at", F.lit(None).cast("string"))
+    named = with_usual_names(text, value_col, lat=lat, lon=lon, time=time)
+    return named.select(F.col("member_id").try_cast("int").alias("member_id"), *[F.col(c).try_cast("double").alias(c) for c in ("lat", "lon")],
+                        *[parse_time_text(F.col(c)).alias(c) for c in ("time", "loaded_at")],
+                        F.col(f"`{value_col}`").try_cast("double").alias(value_col)).where(F.col("time").isNotNull())
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], carry: Sequence[str] = ("time",),
                    value_col: str = "value", loaded_col: str = "loaded_at") -> DataFrame:
     """Keep one row per ``keys``: the latest ``loaded_col``; on a tie the larger

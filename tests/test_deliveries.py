@@ -90,21 +90,20 @@ def test_stopped_configuration_leaves_others_alone(spark, monkeypatch):
         def combinations(self):
             return [("trefhtmx",)]
 
-    def days(spark_, data_dir, cfg, kind):
+    def days(cfg, kind="trefhtmx"):
         return spark.range(2).select(*[
             F.lit(cfg.config_id).cast("long").alias(c) if c == "config_id" else F.lit(kind).alias(c) if c == "event_kind"
             else F.lit(None).cast(kinds[c]).alias(c) for c in sweeps.RESULT_COLUMNS])
 
     store = sweeps.SweepStore(Workspace.fresh(spark))
     kinds = {f.name: f.dataType for f in spark.table(store.table).schema.fields}
-    monkeypatch.setattr(sweeps, "unit_event_days", days)
     one, two = Config(), Config()
     two.config_id = 2
-    store.run_unit(spark, "", one, "trefhtmx")
+    store.add(days(one), [one], "trefhtmx")
     monkeypatch.setattr(two, "combinations", lambda: 1 / 0, raising=False)
     with pytest.raises(ZeroDivisionError):
-        store.run_unit(spark, "", two, "trefhtmx")
+        store.add(days(two), [two], "trefhtmx")
     assert {r.config_id for r in store.read().collect()} == {1} and store.finished() == {(1, "trefhtmx")}
     monkeypatch.setattr(two, "combinations", lambda: [("trefhtmx",)], raising=False)
-    store.run_unit(spark, "", two, "trefhtmx")
+    store.add(days(two), [two], "trefhtmx")
     assert sorted(r.config_id for r in store.read().collect()) == [1, 1, 2, 2]
