@@ -44,6 +44,18 @@ def day_number(date_col: Column | str, calendar: str = "gregorian") -> Column:
     raise ValueError(f"unknown calendar {calendar!r}; use 'gregorian' or 'noleap'")
 
 
+def noleap_day_to_timestamp(days: Column, start_year: int = 2006) -> Column:
+    """Days since 1 January of ``start_year`` on the 365-day calendar, as a
+    midnight timestamp of the same month and day."""
+    d = F.floor(days).cast("int")
+    year = F.lit(int(start_year)) + F.floor(d / 365).cast("int")
+    doy0 = d - F.floor(d / 365).cast("int") * 365
+    before = F.array(*[F.lit(b) for b in NOLEAP_DAYS_BEFORE_MONTH])
+    month = F.size(F.filter(before, lambda b: b <= doy0))
+    day = doy0 - F.element_at(before, month) + 1
+    return F.make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
+
+
 def percentile_label(p: float | str | Decimal) -> int:
     """Whole-number label of a probability: 0.98 -> 98, 0.29 -> 29 (never 28).
 

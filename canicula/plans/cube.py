@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canicula.functions import CUBE_FILL_VALUE
-from canicula.functions.columns import NOLEAP_DAYS_BEFORE_MONTH
+from canicula.functions.columns import noleap_day_to_timestamp
 from canicula.operators.components import linked_groups
 from canicula.operators.events import Percentiles, detect
 from canicula.plans.extremes import event_days
@@ -24,18 +24,6 @@ from canicula.sources.tables import read_table
 CHUNK_T, CHUNK_Y, CHUNK_X = 512, 8, 8
 
 
-def noleap_day_to_timestamp(days: F.Column, start_year: int = 2006) -> F.Column:
-    """Days since 1 January of ``start_year`` on the 365-day calendar, as a
-    midnight timestamp of the same month and day."""
-    d = F.floor(days).cast("int")
-    year = F.lit(int(start_year)) + F.floor(d / 365).cast("int")
-    doy0 = d - F.floor(d / 365).cast("int") * 365
-    before = F.array(*[F.lit(b) for b in NOLEAP_DAYS_BEFORE_MONTH])
-    month = F.size(F.filter(before, lambda b: b <= doy0))
-    day = doy0 - F.element_at(before, month) + 1
-    return F.make_timestamp_ntz(year, month, day, F.lit(0), F.lit(0), F.lit(0))
-
-
 def axis(axes: DataFrame, name: str, out: str) -> DataFrame:
     return F.broadcast(axes.where(F.col("axis") == name)
                        .select(F.col("position").alias(f"{out}_pos"), F.col("value").alias(out)))
