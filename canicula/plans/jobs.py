@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from canicula.functions import zoneless
+from canicula.operators.ordinals import exclusive_running_total
 from canicula.sources.sinks import Workspace, clustered, new_run_path
 from canicula.sources.tables import read_table
 
@@ -54,6 +55,27 @@ def job_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         n(s == "CANCELLED").alias("cancelled"))
 
 
+def job_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many jobs ran at the same time, from each moment at which one
+    started or ended until the next, and whether that was the peak.
+
+    A job still running has no end yet; a waiting one doesn't run, nor does
+    one without an end or with an end not after its start.  The count is a
+    running total over all moments, summed in parts of the time range.
+    """
+    listing = jobs(spark, data_dir)
+    runs = (F.col("status") == "RUNNING") | ((F.col("status") != "WAITING") & (F.col("end_time") > F.col("start_time")))
+    starts = F.struct(F.col("start_time").alias("moment"), F.lit(1).alias("started"), F.lit(0).alias("ended"))
+    ends = F.when(F.col("status") != "RUNNING", F.struct(F.col("end_time").alias("moment"), F.lit(0).alias("started"), F.lit(1).alias("ended")))
+    moments = listing.where(runs).select(F.inline(F.array_compact(F.array(starts, ends)))) \
+        .groupBy("moment").agg(F.sum("started").alias("started"), F.sum("ended").alias("ended")) \
+        .withColumn("change", F.col("started") - F.col("ended"))
+    counted = exclusive_running_total(moments, "change", ["moment"], out="before") \
+        .withColumn("running", F.col("before") + F.col("change"))
+    peak = counted.agg(F.max("running")).first()[0]
+    return counted.select("moment", "started", "ended", "running", (F.col("running") == F.lit(peak)).alias("is_peak"))
+
+
 def job_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elapsed time of every job in seconds, minutes and hours."""
     return jobs(spark, data_dir).select(

@@ -78,7 +78,7 @@ def approx_cell_thresholds(spark: SparkSession, data_dir: str, p: float = 0.98,
         .select(*K, F.col("n").cast("long"), F.col("quant").alias("quant_approx"))
 
 
-def _both_variables(spark, data_dir, period: Period = ALL_TIME) -> DataFrame:
+def both_variables(spark, data_dir, period: Period = ALL_TIME) -> DataFrame:
     parts = [daily_values(read_observations(spark, data_dir, v), v, period=period,
                           positive_only=v in POSITIVE_ONLY_VARIABLES, kind=v)
              for v in ("trefhtmx", "prect")]
@@ -89,7 +89,7 @@ def multi_percentile_thresholds(spark: SparkSession, data_dir: str,
                                 probabilities: Sequence[float] = (0.9, 0.95, 0.98, 0.99)) -> DataFrame:
     """Thresholds for several probabilities and both variables in one pass:
     one aggregate per series computes all probabilities."""
-    daily = _both_variables(spark, data_dir)
+    daily = both_variables(spark, data_dir)
     out = series_percentiles(daily, probabilities, keys=["event_kind", *K])
     labels = F.create_map(*[x for p in probabilities
                             for x in (F.lit(tidy_probability(p)), F.lit(percentile_label(p)))])
@@ -121,7 +121,7 @@ def baseline_rows(spark: SparkSession, data_dir: str, period: Period,
                   probabilities: Sequence[float]) -> DataFrame:
     """Per member, cell, variable and probability the exact percentile over the
     baseline period, labelled with the period, in the stored-baseline layout."""
-    daily = _both_variables(spark, data_dir, period=period)
+    daily = both_variables(spark, data_dir, period=period)
     label = period_label(period.start_year, period.start_month, period.end_year, period.end_month)
     out = series_percentiles(daily, probabilities, keys=["event_kind", *K])
     return out.select(*K, "quant", "percentile", "event_kind",
