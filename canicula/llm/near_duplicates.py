@@ -12,7 +12,8 @@ each document is indexed by hashes of what it holds in single segments.
 * An empty segment says nothing; where one would be used, the set is indexed once
   more under another hashing.
 
-Documents that share an entry are candidates.  They are compared exactly, group by
+Documents that share an entry are candidates.  Large groups of candidates are split
+by the rarest elements of their sets.  Then they are compared exactly, group by
 group: chosen leaders with all others, until only one component per group is left
 that was not compared in full.  No pair that could join two components is skipped,
 and members that are joined already cost nothing more.
@@ -24,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +45,7 @@ FIRST_LEADERS = 16
 LEADER_GROWTH = 64
 LEADER_BYTES = 16 << 20
 SALT_ROWS = 1024
+ELEMENT_ROWS = 1 << 16
 
 _DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
                         ("slot", pa.int64()), ("seen", pa.int64())])
@@ -218,6 +221,47 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "component", "shingles"])
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each element of a set; ``own`` tells sets apart that share an id."""
+    for batch in batches:
+        packed = pc.binary_length(batch.column("shingles")).to_numpy().astype(np.int64) // 8
+        tokens = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shingles")]) if len(batch) else np.zeros(0, np.uint64)
+        own = (_sums(mix(tokens), np.append(0, np.cumsum(packed))) >> np.uint64(33)).astype(np.int32)
+        row = np.repeat(np.arange(len(batch)), packed)
+        for start in range(0, len(row), ELEMENT_ROWS):
+            part = row[start:start + ELEMENT_ROWS]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("component").take(pa.array(part)), batch.column("doc_id").take(pa.array(part)), pa.array(own[part]),
+                 pa.array(packed[part].astype(np.int32)), pa.array(tokens[start:start + ELEMENT_ROWS].view(np.int64))],
+                names=["component", "doc_id", "own", "n", "token"])
+
+
+def _regrouped(candidates: DataFrame) -> DataFrame:
+    """Split candidate groups that are too large to be compared in one round.
+
+    Long documents share entries by chance, and chains of them grow with the
+    corpus.  Order each set's elements from the rarest in its group to the most
+    common: two similar sets share one of the first ``n - ceil(0.8 n) + 1``.
+    Elements of one set only can't be shared, so they use up places and need
+    not move again.  Sets left without a partner are similar to none.
+    """
+    sizes = candidates.groupBy("component").agg(F.sum(F.length("shingles")).alias("bytes"))
+    large = stored(sizes.where(F.col("bytes") > LEADER_BYTES).select("component"), "large-groups")
+    if large.isEmpty():
+        return candidates
+    inside = candidates.join(large, "component", "left_semi")
+    holders, own = Window.partitionBy("component", "token"), ["doc_id", "own"]
+    shared = inside.mapInArrow(_elements, "component long, doc_id long, own int, n int, token long") \
+        .withColumn("held", F.count(F.lit(1)).over(holders)).where("held > 1")
+    places = F.count(F.lit(1)).over(Window.partitionBy(*own)) - F.ceil(F.col("n") * PER_CENT / 100) + 1
+    first = shared.withColumn("places", places).where("places > 0") \
+        .withColumn("place", F.row_number().over(Window.partitionBy(*own).orderBy("held", "token"))).where("place <= places")
+    links = first.select(F.col("doc_id").alias("a"), F.min("doc_id").over(holders).alias("b")).where("a <> b")
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+    return stored(candidates.join(large, "component", "left_anti").select("doc_id", "component", "shingles").unionByName(
+        inside.drop("component").join(groups, "doc_id").select("doc_id", "component", "shingles")), "candidates")
+
+
 class _Leaders:
     """Sets of a group's leaders, with an index from shingle to leaders."""
 
@@ -336,7 +380,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     shared = shared.distinct().join(a, "a").join(b, "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
     groups = connected_components(shared).withColumnRenamed("node", "doc_id")
     candidates = stored(texts.join(groups, "doc_id").select("doc_id", "component", "text").mapInArrow(_sets, _SETS), "candidates")
-    joined = connected_components(_verified(candidates)).withColumnRenamed("node", "first_id")
+    joined = connected_components(_verified(_regrouped(candidates))).withColumnRenamed("node", "first_id")
     return classes.join(joined, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 
 

@@ -8,6 +8,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from canicula.llm import decontamination, languages, near_duplicates, repeated_passages, secrets, token_files
@@ -20,7 +21,9 @@ def found(df, key="doc_id"):
     return {r[key]: r for r in df.collect()}
 
 
-def test_near_duplicates_equal_all_pairs(documents, empty, texts):
+@pytest.mark.parametrize("leader_bytes", [near_duplicates.LEADER_BYTES, 40])  # the small one splits every group by its rarest elements
+def test_near_duplicates_equal_all_pairs(documents, empty, texts, monkeypatch, leader_bytes):
+    monkeypatch.setattr(near_duplicates, "LEADER_BYTES", leader_bytes)
     lower = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
     sets = {}
     for i, text in texts.items():
@@ -52,6 +55,26 @@ def test_similar_small_sets_share_an_index_entry():
         assert len(one) == len(two) or set(entries[owner == 0]) & set(entries[owner == 1]), size
 
 
+def test_large_groups_split_without_losing_a_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "LEADER_BYTES", 1)
+    r = np.random.default_rng(8)
+    common, sets = np.arange(1, 400, dtype=np.uint64), {}
+    for k in range(120):  # chance sets with common elements, each followed by a copy that differs a little
+        base = np.unique(np.append(r.integers(1000, 1 << 50, r.integers(1, 60), dtype=np.uint64), r.choice(common, r.integers(1, 60))))
+        sets[3 * k] = base
+        sets[3 * k + 1] = np.unique(np.append(base[r.random(len(base)) > 0.12], r.integers(1000, 1 << 50, len(base) // 12, dtype=np.uint64)))
+        sets[3 * k + 2] = np.unique(r.choice(common, r.integers(1, 9)))
+    rows = [(i, 7, bytearray(v.tobytes())) for i, v in sets.items() if len(v)] + [(0, 7, bytearray(sets[3].tobytes()))]  # an id with two sets
+    found = near_duplicates._regrouped(spark.createDataFrame(rows, near_duplicates._SETS).repartition(3))
+    group = {}
+    for row in found.collect():
+        group.setdefault(row.doc_id, set()).add(row.component)
+    assert len({c for g in group.values() for c in g}) > 20
+    pairs = [(a, b) for a, _, v in rows for b, _, w in rows if a < b
+             for x, y in [(set(np.frombuffer(v, np.uint64).tolist()), set(np.frombuffer(w, np.uint64).tolist()))] if 100 * len(x & y) >= 80 * len(x | y)]
+    assert len(pairs) > 50 and all(group[a] & group[b] for a, b in pairs)
+
+
 def test_parts_of_a_group_compare_every_leader_whatever_order_they_arrive_in():
     leaders = [{"component": 1, "salts": 2, "follows": False, "doc_id": k, "shingles": np.arange(k // 2 * 100, k // 2 * 100 + 9, dtype=np.uint64).tobytes()}
                for k in range(8)]
