@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,24 @@ from canicula.llm.storage import stored
 LINKS_PER_TASK = 1_000_000
 
 
+def joined_links(links: np.ndarray) -> np.ndarray:
+    """Fewest links (rows of two nodes) that join the same nodes: each to the smallest it can reach."""
+    nodes, places = np.unique(links, return_inverse=True)
+    a, b = places.reshape(-1, 2).T
+    least = np.arange(len(nodes))
+    while True:
+        low = np.minimum(least[a], least[b])
+        known = least.copy()
+        for side in (a, b, least[a], least[b]):
+            np.minimum.at(known, side, low)
+        known = known[known]
+        if (known == least).all():
+            break
+        least = known
+    moved = np.flatnonzero(least != np.arange(len(nodes)))
+    return np.stack([nodes[moved], nodes[least[moved]]], axis=1)
+
+
 def _join_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one for each node, to the smallest node it can reach through them."""
     above: dict[int, int] = {}

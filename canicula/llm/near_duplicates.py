@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canicula.llm.components import connected_components
+from canicula.llm.components import connected_components, joined_links
 from canicula.llm.storage import stored
 from canicula.llm.words import find_words, mix, shingle_sets, utf8_groups
 from canicula.sources.tables import read_table
@@ -45,13 +45,14 @@ FIRST_LEADERS = 16
 LEADER_GROWTH = 64
 LEADER_BYTES = 16 << 20
 SALT_ROWS = 1024
-ELEMENT_ROWS = 1 << 16
 
 _DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
                         ("slot", pa.int64()), ("seen", pa.int64())])
 _ENTRIES = pa.schema([("bucket", pa.int64()), ("low", pa.binary()), ("high", pa.binary()), ("place", pa.binary()), ("ids", pa.binary()),
                       ("links", pa.binary())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_PACKED = pa.schema([("bucket", pa.int64()), ("low", pa.binary()), ("high", pa.binary()), ("place", pa.binary()), ("sets", pa.binary())])
+_SHARED = pa.schema([(name, pa.int64()) for name in ("component", "doc_id", "n", "own", "token", "held")])
 _SETS = "doc_id long, component long, shingles binary"
 
 
@@ -207,7 +208,7 @@ def _match(table: pa.Table) -> pa.Table:
             owners.append(ids[np.frombuffer(row["place"], np.uint16 if len(ids) <= 65535 else np.uint32)])
     hashes, owners = np.concatenate(hashes), np.concatenate(owners)
     order = np.argsort(hashes, kind="stable")
-    found = np.unique(np.concatenate([*links, _links_to_first(hashes[order], owners[order])[1]]), axis=0)
+    found = joined_links(np.concatenate([*links, _links_to_first(hashes[order], owners[order])[1]]))
     return pa.table([pa.array(found[:, 0]), pa.array(found[:, 1])], schema=_LINKS)
 
 
@@ -221,19 +222,37 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "component", "shingles"])
 
 
-def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each element of a set; ``own`` tells sets apart that share an id."""
+def _elements(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Elements of a task's sets, packed by bucket; ``own`` tells sets apart that share an id."""
     for batch in batches:
         packed = pc.binary_length(batch.column("shingles")).to_numpy().astype(np.int64) // 8
-        tokens = np.concatenate([np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shingles")]) if len(batch) else np.zeros(0, np.uint64)
-        own = (_sums(mix(tokens), np.append(0, np.cumsum(packed))) >> np.uint64(33)).astype(np.int32)
-        row = np.repeat(np.arange(len(batch)), packed)
-        for start in range(0, len(row), ELEMENT_ROWS):
-            part = row[start:start + ELEMENT_ROWS]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("component").take(pa.array(part)), batch.column("doc_id").take(pa.array(part)), pa.array(own[part]),
-                 pa.array(packed[part].astype(np.int32)), pa.array(tokens[start:start + ELEMENT_ROWS].view(np.int64))],
-                names=["component", "doc_id", "own", "n", "token"])
+        tokens = np.concatenate([np.zeros(0, np.uint64), *[np.frombuffer(s.as_buffer(), np.uint64) for s in batch.column("shingles")]])
+        sets = np.stack([batch.column("component").to_numpy(), batch.column("doc_id").to_numpy(), packed,
+                         (_sums(mix(tokens), np.append(0, np.cumsum(packed))) >> np.uint64(33)).astype(np.int64)]).tobytes()
+        bucket = (mix(tokens) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        tokens, row = tokens[order], np.repeat(np.arange(len(batch), dtype=np.uint32), packed)[order]
+        cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+        parts = [(b, slice(cuts[b], cuts[b + 1])) for b in np.flatnonzero(np.diff(cuts))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([int(b) for b, _ in parts], pa.int64()), pa.array([tokens[p].astype(np.uint32).tobytes() for _, p in parts], pa.binary()),
+             pa.array([(tokens[p] >> np.uint64(32)).astype(np.uint32).tobytes() for _, p in parts], pa.binary()),
+             pa.array([row[p].tobytes() for _, p in parts], pa.binary()), pa.array([sets] * len(parts), pa.binary())], schema=_PACKED)
+
+
+def _held_by_others(table: pa.Table) -> pa.Table:
+    """The elements of one bucket that several sets of a group hold, and how many do."""
+    tokens, sets = [np.zeros(0, np.uint64)], [np.zeros((4, 0), np.int64)]
+    for row in table.to_pylist():
+        tokens.append(np.frombuffer(row["low"], np.uint32) | np.frombuffer(row["high"], np.uint32).astype(np.uint64) << np.uint64(32))
+        sets.append(np.frombuffer(row["sets"], np.int64).reshape(4, -1)[:, np.frombuffer(row["place"], np.uint32)])
+    tokens, sets = np.concatenate(tokens), np.concatenate(sets, axis=1)
+    order = np.lexsort((tokens, sets[0]))
+    tokens, sets = tokens[order], sets[:, order]
+    heads = np.flatnonzero(np.append(True, (tokens[1:] != tokens[:-1]) | (sets[0, 1:] != sets[0, :-1]))[:len(tokens)])
+    held = np.repeat(np.diff(np.append(heads, len(tokens))), np.diff(np.append(heads, len(tokens))))
+    shared = held > 1
+    return pa.table([*[pa.array(c[shared]) for c in sets], pa.array(tokens[shared].view(np.int64)), pa.array(held[shared])], schema=_SHARED)
 
 
 def _regrouped(candidates: DataFrame) -> DataFrame:
@@ -246,20 +265,20 @@ def _regrouped(candidates: DataFrame) -> DataFrame:
     not move again.  Sets left without a partner are similar to none.
     """
     sizes = candidates.groupBy("component").agg(F.sum(F.length("shingles")).alias("bytes"))
-    large = stored(sizes.where(F.col("bytes") > LEADER_BYTES).select("component"), "large-groups")
-    if large.isEmpty():
+    large = stored(sizes.where(F.col("bytes") > LEADER_BYTES), "large-groups")
+    held = large.agg(F.sum("bytes")).first()[0]
+    if held is None:
         return candidates
-    inside = candidates.join(large, "component", "left_semi")
-    holders, own = Window.partitionBy("component", "token"), ["doc_id", "own"]
-    shared = inside.mapInArrow(_elements, "component long, doc_id long, own int, n int, token long") \
-        .withColumn("held", F.count(F.lit(1)).over(holders)).where("held > 1")
-    places = F.count(F.lit(1)).over(Window.partitionBy(*own)) - F.ceil(F.col("n") * PER_CENT / 100) + 1
-    first = shared.withColumn("places", places).where("places > 0") \
-        .withColumn("place", F.row_number().over(Window.partitionBy(*own).orderBy("held", "token"))).where("place <= places")
-    links = first.select(F.col("doc_id").alias("a"), F.min("doc_id").over(holders).alias("b")).where("a <> b")
+    inside, own, buckets = candidates.join(large, "component", "left_semi"), ["doc_id", "own"], 1 + held // 8 // SHINGLES_PER_BUCKET
+    shared = stored(inside.select("component", "doc_id", "shingles").mapInArrow(lambda batches: _elements(batches, buckets), ddl(_PACKED))
+                    .groupBy("bucket").applyInArrow(_held_by_others, ddl(_SHARED)), "shared-elements")
+    places = F.count(F.lit(1)) - F.ceil(F.first("n") * PER_CENT / 100) + 1
+    open_ = shared.groupBy(*own).agg(places.alias("places")).where("places > 0")
+    first = shared.join(open_, own).withColumn("place", F.row_number().over(Window.partitionBy(*own).orderBy("held", "token"))).where("place <= places")
+    links = first.select(F.col("doc_id").alias("a"), F.min("doc_id").over(Window.partitionBy("component", "token")).alias("b")).where("a <> b")
     groups = connected_components(links).withColumnRenamed("node", "doc_id")
-    return stored(candidates.join(large, "component", "left_anti").select("doc_id", "component", "shingles").unionByName(
-        inside.drop("component").join(groups, "doc_id").select("doc_id", "component", "shingles")), "candidates")
+    split = stored(inside.drop("component").join(groups, "doc_id").select("doc_id", "component", "shingles"), "candidates")
+    return candidates.join(large, "component", "left_anti").select("doc_id", "component", "shingles").unionByName(split)
 
 
 class _Leaders:
