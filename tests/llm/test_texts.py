@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from canicula.llm import decontamination, languages, near_duplicates, repeated_passages, secrets, token_files
+from canicula.llm.components import joined_links
 from canicula.llm.storage import new_folder
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -147,6 +148,29 @@ def test_token_files_read_back_as_plain_encoding(spark, documents, empty, texts)
     assert token_files.read_tokens(spark, f"{path}-empty").count() == 0
 
 
+def test_words_looked_up_apart_encode_as_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as f:
+        definition = f.read()
+    plain, fast, r = Tokenizer.from_str(definition), token_files.WordTokenizer(definition), np.random.default_rng(6)
+    # Odd strings made up for the test: letters that change length or gain marks in lower case, lone marks, ligatures, other scripts.
+    signs = list("aZ9İıßẞÉéñŉǅΣςﬁ½²Ⅷ中あกะ가𝄞.,;:!?-_'\"<|>") + ["\u0301", "\u0307", "\u200d", "\u00a0", "\u1e9b\u0323", " ", " ", "\n"]
+    texts = ["GEREKLİ.", "İ!", "x İ, İİ?!"] + ["".join(r.choice(signs, r.integers(1, 12))) for _ in range(4000)]
+    ids, starts = fast.encode(pa.array(texts), 1)
+    for k, text in enumerate(texts):
+        assert ids[starts[k]:starts[k + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids + [1], (k, text)
+
+
+def test_fewest_links_join_the_same_nodes():
+    r = np.random.default_rng(1)
+    for count in (0, 1, 5, 60, 400):
+        links, group = r.integers(0, 300, (count, 2)) * 7, {}
+        for a, b in links.tolist() * 300 if count < 100 else links.tolist() * 60:
+            group[a] = group[b] = min(group.get(a, a), group.get(b, b))
+        assert sorted(map(tuple, joined_links(links).tolist())) == sorted((n, g) for n, g in group.items() if n != g)
+
+
 def test_languages_are_told_apart_on_held_out_texts(spark, empty):
     from tests.llm.conftest import prose
 
