@@ -99,10 +99,12 @@ class WordTokenizer:
         words = lists.flatten().dictionary_encode()
         # Punctuation after a letter or digit is always a token of its own, so it is looked up apart.
         parts = pc.extract_regex(words.dictionary, r"^(?P<stem>.*[\p{L}\p{N}])(?P<tail>[.,;:!?]+)$")
-        # Lower-casing a dotted capital I leaves a mark that joins what follows.
-        joined = pc.match_substring_regex(words.dictionary, "\u0130[.,;:!?]+$")
-        stems = pc.if_else(joined, words.dictionary, pc.coalesce(pc.struct_field(parts, "stem"), words.dictionary))
-        tails = pc.if_else(joined, "", pc.fill_null(pc.struct_field(parts, "tail"), ""))
+        stems = pc.coalesce(pc.struct_field(parts, "stem"), words.dictionary)
+        tails = pc.fill_null(pc.struct_field(parts, "tail"), "")
+        if pc.any(pc.match_substring(stems, "\u0130")).as_py():
+            # Lower-casing a dotted capital I leaves a mark that joins what follows.
+            joined = pc.ends_with(stems, "\u0130")
+            stems, tails = pc.if_else(joined, words.dictionary, stems), pc.if_else(joined, "", tails)
         both = pa.concat_arrays([stems, tails]).dictionary_encode()
         ids, sizes = self._look_up(both.dictionary)
         half, word = both.indices.to_numpy(), words.indices.to_numpy()
