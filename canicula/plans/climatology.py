@@ -1,5 +1,5 @@
-"""Jobs that judge days against what is usual: for the time of year, or for the
-yearly maxima of the whole ensemble."""
+"""Jobs that judge days against what is usual, for the time of year or for the
+yearly maxima of the whole ensemble, and yearly precipitation indices."""
 
 from __future__ import annotations
 
@@ -56,3 +56,30 @@ def ensemble_return_levels(spark: SparkSession, data_dir: str, return_periods: S
     return pools.withColumn("at", F.explode(levels)).select(
         "event_kind", "lat", "lon", F.col("at")["t"].alias("return_period"), "members", "maxima",
         F.col("at")["levels"].alias("level"))
+
+
+MM_PER_DAY = 86_400_000  # of a rate in m/s
+
+
+def yearly_precip_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per member, cell and calendar year: total precipitation in mm, the wettest
+    day and five days, and the longest wet and dry spells.
+
+    Missing days end a spell and a five-day window, and so does the end of the
+    year.  All windows share one partitioning by series and year.
+    """
+    year = [*SERIES_KEYS, "year"]
+    by_day = Window.partitionBy(*year).orderBy("day")
+    wet = F.col("value") > 0
+    days = observed(spark, data_dir, "prect", positive_only=False) \
+        .select(*SERIES_KEYS, F.year("date").alias("year"), F.unix_date("date").alias("day"), wet.alias("wet"),
+                F.when(wet, F.col("value") * MM_PER_DAY).otherwise(0.0).alias("amount")) \
+        .withColumn("five", F.when(F.lag("day", 4).over(by_day) == F.col("day") - 4, F.sum("amount").over(by_day.rowsBetween(-4, 0)))) \
+        .withColumn("spell", F.col("day") - F.row_number().over(Window.partitionBy(*year, "wet").orderBy("day"))) \
+        .withColumn("length", F.count(F.lit(1)).over(Window.partitionBy(*year, "wet", "spell")))
+
+    def longest(which):
+        return F.coalesce(F.max(F.when(which, F.col("length"))), F.lit(0)).cast("int")
+    return days.groupBy(*year).agg(
+        F.count(F.lit(1)).alias("days"), F.count_if("wet").alias("wet_days"), F.sum("amount").alias("total"), F.max("amount").alias("max_1day"),
+        F.max("five").alias("max_5day"), longest(F.col("wet")).alias("longest_wet"), longest(~F.col("wet")).alias("longest_dry"))
