@@ -169,10 +169,16 @@ def mark_event_days(daily: DataFrame, keys: Sequence[str], p: float, min_duratio
     partitioning by series, so one scan and one exchange serve both counts.
     """
     hot = F.col("value") >= F.percentile("value", float(p)).over(Window.partitionBy(*keys))
+    return mark_long_runs(daily, keys, hot, "in_event", min_duration)
+
+
+def mark_long_runs(daily: DataFrame, keys: Sequence[str], hot: Column, out: str, min_duration: int = 3) -> DataFrame:
+    """Add ``out`` to every day of each series: whether it belongs to a run of at
+    least ``min_duration`` consecutive days that are ``hot``.  Null is not hot."""
     place = F.row_number().over(Window.partitionBy(*keys, "_hot").orderBy("date"))
     length = F.count(F.lit(1)).over(Window.partitionBy(*keys, "_hot", "_run"))
-    return daily.withColumn("_hot", hot).withColumn("_run", F.unix_date("date") - place) \
-        .withColumn("in_event", F.col("_hot") & (length >= int(min_duration))).drop("_hot", "_run")
+    return daily.withColumn("_hot", F.coalesce(hot, F.lit(False))).withColumn("_run", F.unix_date("date") - place) \
+        .withColumn(out, F.col("_hot") & (length >= int(min_duration))).drop("_hot", "_run")
 
 
 # Columns ``annotate_runs`` adds to every hot row.

@@ -18,6 +18,8 @@ from canicula.functions.columns import noleap_day_to_timestamp
 from canicula.operators.components import linked_groups
 from canicula.operators.events import Percentiles, detect
 from canicula.plans.extremes import event_days
+from canicula.plans.summaries import cell_metrics
+from canicula.sources.sinks import new_run_path
 from canicula.sources.tables import read_table
 
 # Chunk shape (member, time, lat, lon) of the store.
@@ -124,3 +126,93 @@ def heat_wave_footprints(spark: SparkSession, data_dir: str, p: float = 0.9, min
         F.avg("value").alias("mean_value"), F.max("value").alias("max_value")).select(
         "member_id", F.col("start.date").alias("start_date"), F.col("start.lat").alias("start_lat"),
         F.col("start.lon").alias("start_lon"), "end_date", "cells", "cell_days", "max_cells", "mean_value", "max_value")
+
+
+# Half the distance between neighbouring positions of the grid, in degrees.
+HALF_LAT, HALF_LON = 90 / 383, 0.3125
+LEAST_OVERLAP = 1e-9  # degrees; less is rounding
+
+
+def box_shares(axes: DataFrame, name: str, half: float, origin: float, step: float) -> DataFrame:
+    """Where the grid's cells and the boxes of a coarser grid overlap along one
+    axis: ``name``, the box's lower edge, and the overlap's ``low`` and ``high``."""
+    low, high = F.col(name) - half, F.col(name) + half
+    if name == "lat":
+        low, high = F.greatest(low, F.lit(-90.0)), F.least(high, F.lit(90.0))
+    box = F.sequence(F.floor((low - origin) / step), F.floor((high - origin) / step))
+    edge = F.col("box") * step + origin
+    return axes.where(F.col("axis") == name).select(F.col("value").alias(name)).distinct() \
+        .select(name, F.explode(box).alias("box")) \
+        .select(name, edge.alias(f"box_{name}"), F.greatest(low, edge).alias("low"), F.least(high, edge + step).alias("high")) \
+        .where(F.col("high") - F.col("low") > LEAST_OVERLAP)
+
+
+def regrid(rows: DataFrame, axes: DataFrame, step: float = 2.5) -> DataFrame:
+    """Daily fields on a grid of ``step`` by ``step`` degrees, counted from the
+    south pole and the zero meridian.
+
+    A box's value is the mean of the cells that overlap it, weighted by the
+    area they share; ``coverage`` is the share of the box that cells with a
+    value cover.  ``step`` has to divide 180.  The overlaps are worked out once
+    for each position of the grid, not for each value.
+    """
+    if 180 / step % 1:
+        raise ValueError(f"boxes of {step} degrees do not fill the globe")
+    heights = box_shares(axes, "lat", HALF_LAT, -90.0, step) \
+        .select("lat", "box_lat", (F.sin(F.radians("high")) - F.sin(F.radians("low"))).alias("height"))
+    widths = box_shares(axes, "lon", HALF_LON, 0.0, step) \
+        .select("lon", F.pmod("box_lon", F.lit(360.0)).alias("box_lon"), F.radians(F.col("high") - F.col("low")).alias("width"))
+    shared = rows.join(F.broadcast(heights), "lat").join(F.broadcast(widths), "lon").withColumn("area", F.col("height") * F.col("width"))
+    boxes = shared.groupBy("var_name", "member_id", "time", "box_lat", "box_lon").agg(
+        F.sum(F.col("value") * F.col("area")).alias("weighted"), F.sum("area").alias("area"), F.min("value").alias("least"), F.max("value").alias("most"))
+    whole = (F.sin(F.radians(F.col("box_lat") + step)) - F.sin(F.radians("box_lat"))) * F.radians(F.lit(float(step)))
+    # Rounding must not carry a mean beyond the values it is taken from.
+    mean = F.greatest("least", F.least("most", F.col("weighted") / F.col("area")))
+    return boxes.select("var_name", "member_id", "time", "box_lat", "box_lon", mean.alias("mean_value"), (F.col("area") / whole).alias("coverage"))
+
+
+def regrid_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All daily fields of the array store on a 2.5-degree grid, to compare the
+    ensemble with models that are coarser."""
+    return regrid(cube_to_rows(spark, data_dir), read_table(spark, data_dir, "cube_axes"))
+
+
+METRICS = ("frequency", "total_duration", "intensity")
+
+
+def on_grid(metrics: DataFrame, axes: DataFrame) -> DataFrame:
+    """Metrics with their positions on the grid, null where an axis lacks the
+    exact value.  A value that an axis holds twice has its first position."""
+    for name in ("member_id", "lat", "lon"):
+        places = axes.where(F.col("axis") == name).groupBy(F.col("value").alias(f"{name}_at")).agg(F.min("position").alias(f"{name}_pos"))
+        metrics = metrics.join(F.broadcast(places), F.col(name).cast("double") == F.col(f"{name}_at"), "left").drop(f"{name}_at")
+    return metrics
+
+
+def metric_chunks(placed: DataFrame, names: tuple[str, ...] = METRICS) -> DataFrame:
+    """Chunks of the array store from metrics with grid positions: one row for
+    each metric, member and block of cells that holds any value."""
+    y, x = F.col("lat_pos"), F.col("lon_pos")
+    cells = placed.select(
+        F.col("member_id_pos").cast("int").alias("chunk_m"), F.floor(y / CHUNK_Y).cast("int").alias("chunk_y"), F.floor(x / CHUNK_X).cast("int").alias("chunk_x"),
+        (y % CHUNK_Y * CHUNK_X + x % CHUNK_X).cast("int").alias("place"), *[F.col(n).cast("double").alias(n) for n in names])
+    keys = ["chunk_m", "chunk_y", "chunk_x"]
+    # A chunk has at most CHUNK_Y * CHUNK_X cells.
+    blocks = cells.groupBy(*keys).agg(*[F.map_from_entries(F.collect_list(F.struct("place", n))).alias(n) for n in names])
+    named = F.explode(F.array(*[F.struct(F.lit(n).alias("var_name"), F.col(n).alias("cells")) for n in names]))
+    every = F.sequence(F.lit(0), F.lit(CHUNK_Y * CHUNK_X - 1))
+    return blocks.select(*keys, named.alias("m")).select(
+        "m.var_name", *keys, F.transform(every, lambda k: F.coalesce(F.col("m.cells")[k], F.lit(CUBE_FILL_VALUE))).alias("values"))
+
+
+def metrics_to_cube(spark: SparkSession, data_dir: str, left_out_path: str | None = None) -> DataFrame:
+    """Every member's heat-wave metrics as chunks on the full grid, the form from
+    which maps are drawn.
+
+    Metrics without a position on the grid are written to ``left_out_path``, by
+    default a new folder under the output root.
+    """
+    placed = on_grid(cell_metrics(spark, data_dir), read_table(spark, data_dir, "cube_axes")).checkpoint()
+    known = F.col("member_id_pos").isNotNull() & F.col("lat_pos").isNotNull() & F.col("lon_pos").isNotNull()
+    placed.where(~known).write.parquet(left_out_path or new_run_path(spark, "metrics-off-grid"))
+    return metric_chunks(placed.where(known))

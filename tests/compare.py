@@ -37,7 +37,10 @@ def same_row(a, b) -> bool:
     if len(a) != len(b):
         return False
     for x, y in zip(a, b):
-        if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        if isinstance(x, list) and isinstance(y, list):
+            if not same_row(x, y):
+                return False
+        elif isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
             if not math.isclose(x, float(y), rel_tol=1e-9, abs_tol=1e-12):
                 return False
         elif isinstance(y, float) and isinstance(x, int) and not isinstance(x, bool):
