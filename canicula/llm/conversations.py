@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from canicula.llm.storage import stored
 
-TURN = r"(?s)^### ((?:[^\\:]|\\.)*): (.*)</turn>\n$"
+# Possessive, so that a long role takes no deep recursion.
+TURN = r"(?s)^### ((?:[^\\:]++|\\.)*+): (.*)</turn>\n$"
 LEARNED_ROLE = "assistant"
 
 

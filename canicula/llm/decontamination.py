@@ -5,19 +5,27 @@ passages, twice as long as the longest item, and each passage is a query that
 retrieves all items above a score, not only the best few.  An item counts as
 leaked if its question and its answer both reappear in the passage.
 
-Weights are scaled so that an item scores 1 against its own text.
+Weights are scaled so that an item scores 1 against its own text.  Word
+frequencies and lengths come from the whole benchmark, so scores don't depend on
+how its items are dealt into indexes.
+
+An item of fewer than five different words is common speech: it counts as leaked
+only where it is the whole text of a document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from canicula.llm.storage import stored
 from canicula.llm.words import find_words, utf8_groups, window_hashes
 from canicula.sources.tables import read_table
 
@@ -39,31 +47,65 @@ _FOLD[97:123] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
 
 
+def _words(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of a text's words and where each starts, in bytes."""
+    data = np.frombuffer(text.encode(), np.uint8)
+    found = find_words(_FOLD[data], np.array([0, len(data)]))
+    return found.hashes, found.starts
+
+
+class Frequencies(NamedTuple):
+    """What the weights of words depend on, over all items of a benchmark."""
+
+    items: int
+    mean_words: float
+    most_words: int
+    terms: np.ndarray  # sorted
+    holders: np.ndarray  # items that hold each term
+
+
+def count_words(benchmark: DataFrame) -> Frequencies:
+    """Frequencies over all items (``text`` in lower case); the driver holds one number for each different word."""
+    def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [_words(text)[0] for text in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([
+                pa.array([len(h) for h in hashes], pa.int64()),
+                pa.array([np.unique(h).view(np.int64) for h in hashes], pa.list_(pa.int64()))], names=["words", "terms"])
+
+    counted = stored(benchmark.select("text").mapInArrow(words, "words long, terms array<long>"), "item-words")
+    items, mean, most = counted.agg(F.count("words"), F.avg("words"), F.max("words")).first()
+    held = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("term").alias("holders")).toArrow()
+    terms = held.column("term").to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    return Frequencies(items, mean or 0.0, most or 0, terms[order], held.column("holders").to_numpy()[order])
+
+
 class ItemIndex:
     """Inverted index of one block of benchmark items."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], known: Frequencies):
         self.ids = np.array([i for i, _ in items], dtype=np.int64)
         self.words, answers = [], []
         for _, text in items:
             text = text.lower()
-            data = np.frombuffer(text.encode(), np.uint8)
-            found = find_words(_FOLD[data], np.array([0, len(data)]))
-            self.words.append(found.hashes)
+            hashes, starts = _words(text)
+            self.words.append(hashes)
             last = max((text.rstrip(".!? \n").rfind(c) for c in ".!?\n"), default=-1)
-            answers.append(int((found.starts > len(text[:last + 1].encode())).sum()) if last >= 0 else 0)
+            answers.append(int((starts > len(text[:last + 1].encode())).sum()) if last >= 0 else 0)
         sizes = np.array([len(w) for w in self.words])
         #: Words of each item that count as its answer: its last sentence, five words at least.
         self.answer_words = [min(n, max(a, SHINGLE)) for n, a in zip(sizes, answers)]
-        self.passage_step = max(int(sizes.max(initial=0)), SHINGLE)
+        self.common_speech = [len(np.unique(w)) < SHINGLE for w in self.words]
+        self.passage_step = max(known.most_words, SHINGLE)
 
         owner = np.repeat(np.arange(len(items)), sizes)
         terms, term = np.unique(np.concatenate([*self.words, np.zeros(0, np.uint64)]), return_inverse=True)
         pairs, tf = np.unique(np.stack([term, owner]), axis=1, return_counts=True)
         term, item = pairs
-        df = np.bincount(term, minlength=len(terms))
-        idf = np.log(1 + (len(items) - df + 0.5) / (df + 0.5))
-        norm = K1 * (1 - B + B * sizes[item] / max(sizes.mean() if len(sizes) else 0, 1))
+        df = known.holders[np.searchsorted(known.terms, terms)]
+        idf = np.log(1 + (known.items - df + 0.5) / (df + 0.5))
+        norm = K1 * (1 - B + B * sizes[item] / max(known.mean_words, 1))
         weight = idf[term] * tf * (K1 + 1) / (tf + norm)
         weight /= np.bincount(item, weight, minlength=len(items))[item]
         self.terms, self.items, self.weights = terms, item, weight
@@ -185,29 +227,38 @@ class ItemIndex:
         return float(there[:-tail].mean() if len(there) > tail else there.mean()), float(there[-tail:].mean())
 
 
+def leaks_in(index: ItemIndex, texts: pa.Array) -> dict[tuple[int, int], tuple[float, float, float, int]]:
+    """For each row and item found in it: score, both overlaps and first word of the best passage."""
+    step, best = index.passage_step, {}
+    for row, data, offsets in utf8_groups(texts):
+        words = find_words(_FOLD[data], offsets)
+        sizes = np.diff(words.first)
+        passages = sizes // step + 2
+        base = np.cumsum(passages) - passages + 1
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        inside = np.arange(len(words.hashes)) - words.first[owner]
+        for p in index.promising(words.hashes, base[owner] + inside // step):
+            d = int(np.searchsorted(base - 1, p, side="right")) - 1
+            start = max(0, int(p - base[d]) * step)
+            stop = int(p - base[d] + 2) * step
+            whole = words.hashes[words.first[d]:words.first[d + 1]]
+            text = whole[start:stop]
+            for item, score in index.search(text):
+                if index.common_speech[item] and not np.array_equal(whole, index.words[item]):
+                    continue
+                question, answer = index.overlaps(item, text)
+                key = (row + d, item)
+                if question >= MIN_QUESTION_OVERLAP and answer >= MIN_ANSWER_OVERLAP and score > best.get(key, (0,))[0]:
+                    best[key] = (score, question, answer, start)
+    return best
+
+
 def _leaks(index: ItemIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    step, schema = index.passage_step, pa.schema([
+    schema = pa.schema([
         ("doc_id", pa.int64()), ("item_id", pa.int64()), ("score", pa.float64()),
         ("question_overlap", pa.float64()), ("answer_overlap", pa.float64()), ("first_word", pa.int64())])
     for batch in batches:
-        best: dict[tuple[int, int], tuple] = {}
-        for row, data, offsets in utf8_groups(batch.column("text")):
-            words = find_words(_FOLD[data], offsets)
-            sizes = np.diff(words.first)
-            passages = sizes // step + 2
-            base = np.cumsum(passages) - passages + 1
-            owner = np.repeat(np.arange(len(sizes)), sizes)
-            inside = np.arange(len(words.hashes)) - words.first[owner]
-            for p in index.promising(words.hashes, base[owner] + inside // step):
-                d = int(np.searchsorted(base - 1, p, side="right")) - 1
-                start = max(0, int(p - base[d]) * step)
-                stop = int(p - base[d] + 2) * step
-                text = words.hashes[words.first[d] + start:min(words.first[d] + stop, words.first[d + 1])]
-                for item, score in index.search(text):
-                    question, answer = index.overlaps(item, text)
-                    key = (row + d, item)
-                    if question >= MIN_QUESTION_OVERLAP and answer >= MIN_ANSWER_OVERLAP and score > best.get(key, (0,))[0]:
-                        best[key] = (score, question, answer, start)
+        best = leaks_in(index, batch.column("text"))
         if best:
             rows = [k[0] for k in best]
             yield pa.RecordBatch.from_arrays(
@@ -215,20 +266,26 @@ def _leaks(index: ItemIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                  *[pa.array([v[c] for v in best.values()], t) for c, t in enumerate(schema.types[2:])]], schema=schema)
 
 
+def item_indexes(benchmark: DataFrame) -> Iterator[Broadcast]:
+    """The benchmark in blocks of ``INDEX_ITEMS``, each as one small index sent to
+    the executors.  Items without words are skipped."""
+    items = benchmark.select("item_id", "text").where(F.col("text").rlike("[\\p{L}\\p{N}]"))
+    known = count_words(items.select(F.lower("text").alias("text")))
+    rows = ((r.item_id, r.text) for r in items.toLocalIterator())
+    while block := list(islice(rows, INDEX_ITEMS)):
+        yield benchmark.sparkSession.sparkContext.broadcast(vars(ItemIndex(block, known)))
+
+
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items found in documents: one row for each document and item,
     with the score, both overlaps and where the best passage starts.
 
-    Items are read in blocks of ``INDEX_ITEMS``; each block is one small index
-    sent to the executors, and all documents are searched once per block.
-    Items without words are skipped; a null or empty text holds none.
+    All documents are searched once for each block of items.  A null or empty
+    text holds none.
     """
-    spark = documents.sparkSession
     texts = documents.select("doc_id", F.lower("text").alias("text"))
-    rows = ((r.item_id, r.text) for r in benchmark.select("item_id", "text").where(F.col("text").rlike("[\\p{L}\\p{N}]")).toLocalIterator())
-    found = spark.createDataFrame([], FOUND)
-    while block := list(islice(rows, INDEX_ITEMS)):
-        arrays = spark.sparkContext.broadcast(vars(ItemIndex(block)))
+    found = documents.sparkSession.createDataFrame([], FOUND)
+    for arrays in item_indexes(benchmark):
         found = found.unionByName(texts.mapInArrow(
             lambda batches, arrays=arrays: _leaks(ItemIndex.restored(arrays.value), batches), FOUND))
     return found
@@ -240,6 +297,19 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_documents(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti") \
-        .select(*documents.columns)
+    """The documents that hold no benchmark item.
+
+    Each row is judged by its own text, so ids may be null or shared.
+    """
+    def holds_none(arrays: Broadcast) -> Column:
+        @F.arrow_udf("boolean")
+        def clean(texts: pa.Array) -> pa.Array:
+            kept = np.ones(len(texts), dtype=bool)
+            kept[[row for row, _ in leaks_in(ItemIndex.restored(arrays.value), texts)]] = False
+            return pa.array(kept)
+
+        return clean(F.lower("text"))
+
+    for arrays in item_indexes(benchmark):
+        documents = documents.where(holds_none(arrays))
+    return documents

@@ -130,22 +130,27 @@ def window_probabilities(net: dict, seen: np.ndarray) -> np.ndarray:
     return ByteNetwork._softmax(features @ net["weights"] + net["bias"])
 
 
+def told_languages(texts: pa.Array, net: dict) -> tuple[np.ndarray, np.ndarray]:
+    """The likeliest language of each text, as its number, and its probability."""
+    best, score = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for _, data, offsets in utf8_groups(texts, GROUP_BYTES):
+        seen, owner, sizes = windows(data, offsets)
+        weight = np.maximum(sizes, 1)[:, None]
+        chances = np.concatenate([window_probabilities(net, seen[i:i + 512]) for i in range(0, len(seen), 512)]) * weight
+        heads = np.searchsorted(owner, np.arange(len(offsets) - 1))
+        mean = np.add.reduceat(chances, heads) / np.add.reduceat(weight, heads)
+        best.append(mean.argmax(axis=1))
+        score.append(mean.max(axis=1))
+    return np.concatenate(best), np.minimum(np.concatenate(score), 1.0).astype(float)
+
+
 def _predict(batches: Iterator[pa.RecordBatch], net: dict) -> Iterator[pa.RecordBatch]:
     names = np.array(net["languages"], dtype=object)
     for batch in batches:
-        best, score = [], []
-        for _, data, offsets in utf8_groups(batch.column("text"), GROUP_BYTES):
-            seen, owner, sizes = windows(data, offsets)
-            weight = np.maximum(sizes, 1)[:, None]
-            chances = np.concatenate([window_probabilities(net, seen[i:i + 512]) for i in range(0, len(seen), 512)]) * weight
-            heads = np.searchsorted(owner, np.arange(len(offsets) - 1))
-            mean = np.add.reduceat(chances, heads) / np.add.reduceat(weight, heads)
-            best.append(mean.argmax(axis=1))
-            score.append(mean.max(axis=1))
+        best, score = told_languages(batch.column("text"), net)
         kept = [n for n in batch.schema.names if n != "text"]
-        yield pa.RecordBatch.from_arrays(
-            [*[batch.column(n) for n in kept], pa.array(names[np.concatenate(best)], pa.string()),
-             pa.array(np.minimum(np.concatenate(score), 1.0).astype(float))], names=[*kept, "lang_pred", "score"])
+        yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in kept], pa.array(names[best], pa.string()), pa.array(score)],
+                                         names=[*kept, "lang_pred", "score"])
 
 
 def train_network(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> ByteNetwork | None:
@@ -162,7 +167,7 @@ def train_network(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
     share = F.create_map(*[F.lit(v) for lang, n in counts for v in (lang, min(1.0, per_language / n))])
     start = (F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1))) + 1).cast("int")
     rows = usable.where(luck < share[F.col("lang")]).select("doc_id", "lang", F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("text")).collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text))
+    rows.sort(key=lambda r: (r.doc_id is None, r.doc_id or 0, r.text))
     texts = [r.text.encode() for r in rows]
     seen, owner, sizes = windows(np.frombuffer(b"".join(texts), np.uint8), np.cumsum([0, *map(len, texts)]))
     languages = [lang for lang, _ in counts]
@@ -204,7 +209,18 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recognised_documents(documents: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents whose language can be told: texts with letters that score ``min_score`` or more."""
-    known = predict_languages(documents, train_network(documents.where(~held_out())))
-    lost = known.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)).select("doc_id").distinct()
-    return documents.join(lost, "doc_id", "left_anti").select(*documents.columns)
+    """The documents whose language can be told: texts with letters that score ``min_score`` or more.
+
+    Each row is judged by its own text, so ids may be null or shared; rows
+    without an id take no part in training.  Without any labelled text, none can be told.
+    """
+    network = train_network(documents.where(~held_out()))
+    if network is None:
+        return documents.where(F.lit(False))
+    net = documents.sparkSession.sparkContext.broadcast(network.pair_tables())
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(told_languages(texts, net.value)[1])
+
+    return documents.where(has_letters(F.col("text"))).where(score("text") >= min_score)

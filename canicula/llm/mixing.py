@@ -152,13 +152,14 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
     words, and those of which no block is drawn, are not part of the mix.  Rows
     without an id, or that share one, are documents of their own.
     """
+    # Whole documents travel as one column, so none of theirs can clash with those used here.
     # Stored, as the row numbers may come out differently when they are computed again.
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id())
-                  .withColumn("_size", F.regexp_count("text", F.lit(WORD))), "rows")
-    sizes = rows.select("doc_id", "_row", F.col("source").cast("string").alias("source"), F.coalesce("_size", F.lit(0)).cast("long").alias("size"))
-    _, mix = mix_sources(sizes, source_targets(sizes), keys=("doc_id", "_row"))
-    stretches = mix.groupBy("_row", "round").agg(
-        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("_stretches"), F.sum("words").alias("_taken"))
+    rows = stored(documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("document"), F.monotonically_increasing_id().alias("row"),
+                                   F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "rows")
+    sizes = rows.select("document.doc_id", "row", F.col("document.source").cast("string").alias("source"), "size")
+    _, mix = mix_sources(sizes, source_targets(sizes), keys=("doc_id", "row"))
+    stretches = mix.groupBy("row", "round").agg(
+        F.sort_array(F.collect_list(F.struct("first_word", "words"))).alias("stretches"), F.sum("words").alias("taken"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, ranges: pd.Series) -> pd.Series:
@@ -168,9 +169,10 @@ def mixed_documents(documents: DataFrame) -> DataFrame:
             out.append(b" ".join(b" ".join(words[p["first_word"]:p["first_word"] + p["words"]]) for p in parts).decode())
         return pd.Series(out)
 
-    joined = rows.join(stretches, "_row")
-    whole = joined.where("_taken = _size").select(*documents.columns)
-    part = joined.where("_taken <> _size").withColumn("text", cut("text", "_stretches"))
+    joined = rows.join(stretches, "row")
+    whole = joined.where("taken = size").select("document.*")
+    part = joined.where("taken <> size").withColumn("text", cut("document.text", "stretches"))
+    anew = {"text": F.col("text")}
     if "n_chars" in documents.columns:
-        part = part.withColumn("n_chars", F.length("text").cast(documents.schema["n_chars"].dataType))
-    return whole.unionByName(part.select(*documents.columns))
+        anew["n_chars"] = F.length("text").cast(documents.schema["n_chars"].dataType)
+    return whole.unionByName(part.select(*[anew.get(c, F.col("document")[c]).alias(c) for c in documents.columns]))

@@ -137,8 +137,10 @@ def largest_inner_products(vectors: DataFrame, queries: DataFrame, k: int = NEIG
 
     Both tables hold ``vec_id`` and ``vector`` (array of long, no nulls); a
     query finds vectors of its own length under other ids.  Returns
-    ``query_id, rank, vec_id, score``; ties go to the smaller id.
+    ``query_id, rank, vec_id, score``; ties go to the smaller id.  Of queries
+    that share an id, the one with the smallest vector counts.
     """
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     shards = max(1, -(-vectors.count() // shard_rows))
     first = F.size("vector").cast("long") * shards
     home = (first + F.pmod(F.xxhash64("vec_id"), F.lit(shards))).alias("shard")

@@ -33,18 +33,21 @@ def shuffle_into_shards(df: DataFrame, order_by: list[str], shards: int = SHARDS
     """Add ``shard`` (0 .. shards-1) and ``slot`` (gapless from 0 in each shard).
 
     Shards differ by one row at most.  Nulls in ``order_by`` come first; rows
-    that are equal in it are numbered in some fixed order.  Columns named
+    that are equal in it are numbered by a hash of all their values.  Columns named
     ``shard`` or ``slot`` are replaced.  An empty table gives an empty one.
     """
-    rows, total = numbered(df.drop("shard", "slot"), order_by, "_row")
+    df = df.drop("shard", "slot")
+    # Whole rows travel as one column, so none of theirs can clash with those used here.
+    whole = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("whole"))
+    hashed = F.xxhash64(*[F.col("whole")[f.name] for f in df.schema if "map<" not in f.dataType.simpleString()])
+    rows, total = numbered(whole.withColumn("tie", hashed), [*[f"whole.`{c}`" for c in order_by], "tie"])
 
     @F.pandas_udf("long")
     def place(numbers: pd.Series) -> pd.Series:
         return pd.Series(permute(numbers.to_numpy(), total, key))
 
-    return rows.withColumn("_place", place("_row")) \
-        .withColumn("shard", (F.col("_place") % shards).cast("int")) \
-        .withColumn("slot", F.floor(F.col("_place") / shards).cast("long")).drop("_row", "_place")
+    return rows.withColumn("place", place("row_number")).select(
+        "whole.*", (F.col("place") % shards).cast("int").alias("shard"), F.floor(F.col("place") / shards).cast("long").alias("slot"))
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,6 +74,25 @@ def test_nearest_vectors_equal_all_products(spark):
     assert nearest.largest_inner_products(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_a_repeated_query_finds_each_neighbour_once(spark):
+    rows = [(k, [k % 5, k % 3]) for k in range(30)]
+    table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
+    once = nearest.largest_inner_products(table, table.where("vec_id = 4"), k=6, shard_rows=10).collect()
+    twice = nearest.largest_inner_products(table, table.where("vec_id = 4").union(table.where("vec_id = 4")), k=6, shard_rows=10).collect()
+    assert sorted(once) == sorted(twice) and len({r.vec_id for r in twice}) == 6
+
+
+def test_columns_of_the_caller_never_clash(spark):
+    names = ["round", "_size", "_row", "size", "row", "taken", "document", "place", "whole", "tie", "row_number", "_part", "shard"]
+    rows = [(k, " ".join(f"w{k}x{j}" for j in range(300)), "s", *[f"{n}{k}" for n in names]) for k in range(6)]
+    df = spark.createDataFrame(rows, ["doc_id", "text", "source", *names])
+    mixed = mixing.mixed_documents(df)
+    assert mixed.columns == df.columns and set(mixed.collect()) and {r[3:] for r in mixed.collect()} <= {r[3:] for r in rows}
+    dealt = sharding.shuffle_into_shards(df, ["doc_id"], shards=4)
+    assert dealt.columns == [*[c for c in df.columns if c != "shard"], "shard", "slot"]
+    assert {r[:-2] for r in dealt.collect()} == {r[:-1] for r in rows}
+
+
 def test_components_join_chains(spark, monkeypatch):
     links = spark.createDataFrame([(k, k + 1) for k in range(60)] + [(100, 100), (200, 201), (203, 201)], "a long, b long")
     expected = {k: 0 for k in range(61)} | {200: 200, 201: 200, 203: 200}
@@ -100,3 +119,11 @@ def test_turns_without_a_conversation_id_are_one_conversation(spark):
     rows = [(None, 0, "user", "hello"), (None, 1, "assistant", "good day"), (4, 0, "user", "hello"), (None, 2, "user", "bye")]
     table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
     assert {r.conv_id: (r.n_turns, r.loss_chars) for r in conversations.conversation_digests(table).collect()} == {None: (3, 8), 4: (1, 0)}
+
+
+def test_very_long_roles_read_back(spark):
+    roles = ["r" * 200_000, ":\\" * 50_000, "a: b"]
+    messages = spark.createDataFrame([(k, 1, None, role, "x: y", 1.0) for k, role in enumerate(roles)],
+                                     "tree_id long, node_id long, parent_id long, role string, text string, score double")
+    turns = conversations.read_turns(conversations.format_threads(messages)).orderBy("tree_id").collect()
+    assert [(r.role, r.text) for r in turns] == [(role, "x: y") for role in roles]

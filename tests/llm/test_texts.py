@@ -197,10 +197,51 @@ def test_leaked_items_are_found_and_others_left(spark, documents, empty, texts):
     assert decontamination.find_leaks(empty, benchmark).count() == 0
 
 
-def test_pruned_search_scores_as_all_items_would():
+def test_scores_do_not_depend_on_how_items_are_dealt_into_indexes(spark, monkeypatch):
     from tests.llm.conftest import prose
 
-    index = decontamination.ItemIndex([(k, " ".join(prose(k, 12))) for k in range(200)])
+    items = [(k, " ".join(prose(k, 8 + k))) for k in range(35)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    # Texts that hold an item whole, or without some of its first words.
+    texts = [(k, " ".join(prose(900 + k, 30) + t.split()[len(t.split()) * (k % 4) // 10:] + prose(950 + k, 30))) for k, t in items]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    found = []
+    for size in (20_000, 10):
+        monkeypatch.setattr(decontamination, "INDEX_ITEMS", size)
+        found.append({(r.doc_id, r.item_id): r.asDict() for r in decontamination.find_leaks(df, benchmark).collect()})
+        assert decontamination.clean_documents(df, benchmark).count() == len(texts) - len({i for i, _ in found[-1]})
+    assert len(found[0]) > 15 and found[0].keys() == found[1].keys()
+    assert all(found[1][k] == pytest.approx(v) for k, v in found[0].items())
+
+
+def test_common_speech_leaks_only_as_a_whole_text(spark):
+    items = spark.createDataFrame([(1, "the"), (2, "the answer is yes")], "item_id long, text string")
+    texts = [(1, "The"), (2, "the cat saw the dog"), (None, "So the answer is yes, they say"), (4, "The answer is: yes!"), (None, None)]
+    df = spark.createDataFrame(texts, "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(df, items).collect()} == {(1, 1), (4, 2)}
+
+
+def test_filters_judge_each_row_by_its_own_text(spark):
+    """Languages here are made up for the test."""
+    from tests.llm.conftest import prose
+
+    leak = " ".join(prose(3, 40))
+    rows = [(None, "12 --", None), (None, leak, "aa"), (7, leak, "aa"), (7, None, "aa"), (7, " ".join(prose(4, 40)), "aa"), (None, " ".join(prose(5, 40)), None)]
+    rows += [(100 + k, " ".join(prose(100 + k, 40)), "aa") for k in range(20)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+    clean = decontamination.clean_documents(df, spark.createDataFrame([(1, leak)], "item_id long, text string"))
+    assert Counter((r.doc_id, r.text) for r in clean.collect()) == Counter((i, t) for i, t, _ in rows if t != leak)
+    told = languages.recognised_documents(df)
+    assert Counter((r.doc_id, r.text) for r in told.collect()) == Counter((i, t) for i, t, _ in rows if t and t != "12 --")
+    assert languages.train_network(df).languages == ["aa"]  # rows without an id among others
+
+
+def test_pruned_search_scores_as_all_items_would(spark):
+    from tests.llm.conftest import prose
+
+    items = [(k, " ".join(prose(k, 12))) for k in range(200)]
+    known = decontamination.count_words(spark.createDataFrame(items, "item_id long, text string").select(F.lower("text").alias("text")))
+    index = decontamination.ItemIndex(items, known)
     for k in range(20):
         query = np.unique(np.concatenate([index.words[k], index.words[k + 1][:6]]))
         place = np.searchsorted(index.terms, query)
