@@ -34,7 +34,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's shard and slot in a reproducible shuffle."""
-    return shuffle_into_shards(docs, ["doc_id", "n_chars", "text"])
+    return shuffle_into_shards(docs, ["doc_id"])
 
 
 STAGES = [
