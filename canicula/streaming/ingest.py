@@ -33,7 +33,7 @@ def upsert_batch(spark: SparkSession, batch: DataFrame, value_col: str, clean_pa
     if not _path_exists(spark, clean_path):
         good, bad = clean_observations(batch.select(*cols), value_col, any_date)
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        write_clean(resolve_latest(good, value_col, by_date).select(*cols), clean_path, by_series=by_date)
+        write_clean(resolve_latest(good, value_col, by_date), clean_path)
         return
     merge_delivery(spark, clean_path, batch, value_col, f"{quarantine_path}/batch={batch_id}", "overwrite", any_date, by_date)
 
