@@ -5,7 +5,9 @@ import glob
 import os
 import re
 
+from canicula.operators.events import Percentiles, hot_days, number_runs
 from canicula.plans import ingest
+from canicula.sources.observations import SERIES_KEYS, daily_values
 from canicula.sources.sinks import new_run_path
 from canicula.sources.tables import TMAX_SCHEMA
 
@@ -41,3 +43,10 @@ def test_merge_keeps_no_copy_of_the_merged_rows(spark):
     merged = ingest.merge_delivery(spark, f"{run}/clean", days(spark, n=50), "trefhtmx", f"{run}/bad")
     assert merged.count() == 200
     assert (os.listdir(kept) if os.path.isdir(kept) else []) == before
+
+
+def test_a_series_is_gathered_once(spark):
+    daily = daily_values(days(spark).unionByName(days(spark)), "trefhtmx")
+    runs = number_runs(hot_days(daily, SERIES_KEYS, Percentiles((0.5,))), ["ci", *SERIES_KEYS])
+    assert moves(runs) == 1
+    assert daily.count() == 160
