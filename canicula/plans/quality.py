@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from canicula.functions import FILL_VALUE_FLOOR, clean_value
-from canicula.sources.observations import SERIES_KEYS, daily_values
+from canicula.sources.observations import SERIES, SERIES_KEYS, daily_values, with_series
 from canicula.sources.tables import read_observations, read_table
 
 K = list(SERIES_KEYS)
@@ -23,18 +23,23 @@ RAW_COLUMNS = ["member_id", "lat", "lon", "time", "trefhtmx", "loaded_at"]
 
 def duplicate_day_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member, cell and day with more than one row, which would split
-    runs if left in: row counts, distinct rows and values, load times."""
-    raw = read_observations(spark, data_dir, "trefhtmx").withColumn("date", F.to_date("time"))
-    whole = raw.groupBy(*K, "date", *[c for c in RAW_COLUMNS if c not in K]) \
-        .agg(F.count(F.lit(1)).alias("c"))
-    per_key = whole.groupBy(*K, "date").agg(
+    runs if left in: row counts, distinct rows and values, load times.
+
+    Rows move once, to gather each series.  There a day that is alone has other
+    dates beside it, and only the others are grouped and counted.
+    """
+    raw = with_series(read_observations(spark, data_dir, "trefhtmx").withColumn("date", F.to_date("time"))).repartition(SERIES)
+    key, w, day = [SERIES, *K, "date"], Window.partitionBy(SERIES, *K).orderBy("date"), F.struct("date")
+    shared = raw.withColumn("_shared", day.eqNullSafe(F.lag(day).over(w)) | day.eqNullSafe(F.lead(day).over(w))).where("_shared")
+    whole = shared.groupBy(*key, *[c for c in RAW_COLUMNS if c not in K]).agg(F.count(F.lit(1)).alias("c"))
+    per_value = whole.groupBy(*key, "trefhtmx").agg(
+        F.sum("c").alias("c"), F.count(F.lit(1)).alias("n"), F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last"))
+    return per_value.groupBy(*key).agg(
         F.sum("c").cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        (F.countDistinct("trefhtmx")
-         + F.max(F.when(F.col("trefhtmx").isNull(), 1).otherwise(0))).cast("long").alias("distinct_values"),
-        F.min("loaded_at").alias("first_loaded"),
-        F.max("loaded_at").alias("last_loaded"))
-    return per_key.where(F.col("rows") >= 2)
+        F.sum("n").cast("long").alias("distinct_rows"),
+        F.count(F.lit(1)).cast("long").alias("distinct_values"),
+        F.min("first").alias("first_loaded"),
+        F.max("last").alias("last_loaded")).drop(SERIES)
 
 
 EXPECTED_FIRST = _dt.date(2006, 1, 1)

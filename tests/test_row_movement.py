@@ -6,7 +6,7 @@ import os
 import re
 
 from canicula.operators.events import Percentiles, hot_days, number_runs
-from canicula.plans import ingest
+from canicula.plans import ingest, quality
 from canicula.sources.observations import SERIES_KEYS, daily_values
 from canicula.sources.sinks import new_run_path
 from canicula.sources.tables import TMAX_SCHEMA
@@ -50,3 +50,11 @@ def test_a_series_is_gathered_once(spark):
     runs = number_runs(hot_days(daily, SERIES_KEYS, Percentiles((0.5,))), ["ci", *SERIES_KEYS])
     assert moves(runs) == 1
     assert daily.count() == 160
+
+
+def test_repeated_days_are_found_in_one_move(spark):
+    run = new_run_path(spark, "repeats")
+    days(spark).unionByName(days(spark, n=1)).write.parquet(f"{run}/tmax_daily.parquet")
+    found = quality.duplicate_day_check(spark, run)
+    assert moves(found) == 1
+    assert [(r.rows, r.distinct_rows, r.distinct_values) for r in found.collect()] == [(2, 1, 1)] * 4
