@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from canicula.functions import clean_value, zoneless
 from canicula.operators.events import mark_event_days, mark_long_runs
 from canicula.plans.extremes import observed
-from canicula.sources.observations import SERIES_KEYS
+from canicula.sources.observations import SERIES, SERIES_KEYS, gathered, with_series
 from canicula.sources.tables import read_observations
 
 K = list(SERIES_KEYS)
@@ -60,15 +60,18 @@ def event_day_changes(raw: DataFrame, value_col: str, published: _dt.datetime, p
 
     A late value can move its series' percentile and so add or remove event
     days far from its own date.  Both versions are worked out side by side, in
-    one pass over the rows and with the same partitioning by series.
+    one pass over the rows and with the same partitioning by series.  Runs are
+    looked for among the days that are hot in either version only.
     """
     loaded = F.struct("loaded_at", clean_value(F.col(value_col)).alias("value"))
-    days = raw.groupBy(*K, F.to_date("time").alias("date")).agg(
+    days = with_series(raw).repartition(SERIES).groupBy(SERIES, *K, F.to_date("time").alias("date")).agg(
         F.max(F.when(F.col("loaded_at") < zoneless(published), loaded))["value"].alias("old_value"), F.max(loaded)["value"].alias("new_value"))
+    series = Window.partitionBy(*gathered(days, K))
+    days = days.withColumns({f"{v}_quant": F.percentile(f"{v}_value", float(p)).over(series) for v in ("old", "new")})
+    hot = {v: F.col(f"{v}_value") >= F.col(f"{v}_quant") for v in ("old", "new")}
+    days = days.where(hot["old"] | hot["new"])
     for version in ("old", "new"):
-        value, quant = F.col(f"{version}_value"), F.col(f"{version}_quant")
-        days = days.withColumn(f"{version}_quant", F.percentile(value, float(p)).over(Window.partitionBy(*K)))
-        days = mark_long_runs(days, K, value >= quant, f"in_{version}", min_duration)
+        days = mark_long_runs(days, K, hot[version], f"in_{version}", min_duration)
     change = F.when(~F.col("in_old"), "added").when(~F.col("in_new"), "removed").otherwise("changed")
     differs = (F.col("in_old") != F.col("in_new")) | (F.col("in_old") & (F.col("old_value") != F.col("new_value")))
     return days.where(differs).select(

@@ -6,7 +6,7 @@ import os
 import re
 
 from canicula.operators.events import Percentiles, hot_days, number_runs
-from canicula.plans import ingest, quality
+from canicula.plans import changes, ingest, quality
 from canicula.sources.observations import SERIES_KEYS, daily_values
 from canicula.sources.sinks import new_run_path
 from canicula.sources.tables import TMAX_SCHEMA
@@ -58,3 +58,9 @@ def test_repeated_days_are_found_in_one_move(spark):
     found = quality.duplicate_day_check(spark, run)
     assert moves(found) == 1
     assert [(r.rows, r.distinct_rows, r.distinct_values) for r in found.collect()] == [(2, 1, 1)] * 4
+
+
+def test_changed_event_days_are_found_in_one_move(spark):
+    changed = changes.event_day_changes(days(spark), "trefhtmx", dt.datetime(2019, 1, 1), 0.5, 1)
+    assert moves(changed) == 1
+    assert {r.change for r in changed.collect()} == {"added"}
