@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from canicula.functions import day_number
 from canicula.operators.events import number_runs
 from canicula.plans.extremes import observed
-from canicula.sources.observations import SERIES_KEYS
+from canicula.sources.observations import SERIES, SERIES_KEYS, gathered
 
 K = list(SERIES_KEYS)
 
@@ -66,20 +66,21 @@ def yearly_precip_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     day and five days, and the longest wet and dry spells.
 
     Missing days end a spell and a five-day window, and so does the end of the
-    year.  All windows share one partitioning by series and year.
+    year.  All windows go through a series by date, so each is sorted once.
     """
-    year = [*SERIES_KEYS, "year"]
-    by_day = Window.partitionBy(*year).orderBy("day")
-    wet = F.col("value") > 0
-    days = observed(spark, data_dir, "prect", positive_only=False) \
-        .select(*SERIES_KEYS, F.year("date").alias("year"), F.unix_date("date").alias("day"), wet.alias("wet"),
-                F.when(wet, F.col("value") * MM_PER_DAY).otherwise(0.0).alias("amount")) \
-        .withColumn("five", F.when(F.lag("day", 4).over(by_day) == F.col("day") - 4, F.sum("amount").over(by_day.rowsBetween(-4, 0)))) \
-        .withColumn("spell", F.col("day") - F.row_number().over(Window.partitionBy(*year, "wet").orderBy("day"))) \
-        .withColumn("length", F.count(F.lit(1)).over(Window.partitionBy(*year, "wet", "spell")))
+    daily = observed(spark, data_dir, "prect", positive_only=False)
+    keys = gathered(daily, K)
+    by_date = Window.partitionBy(*keys).orderBy("date")
+    wet, day, year = F.col("value") > 0, F.unix_date("date"), F.year("date")
+    fifth, before = F.lag("date", 4).over(by_date), F.lag(F.struct("date", wet.alias("wet"))).over(by_date)
+    goes_on = (F.unix_date(before["date"]) == day - 1) & (F.year(before["date"]) == year) & (before["wet"] == wet)
+    days = daily.withColumn("wet", wet).withColumn("amount", F.when(wet, F.col("value") * MM_PER_DAY).otherwise(0.0)) \
+        .withColumn("five", F.when((F.unix_date(fifth) == day - 4) & (F.year(fifth) == year), F.sum("amount").over(by_date.rowsBetween(-4, 0)))) \
+        .withColumn("begins", F.when(~F.coalesce(goes_on, F.lit(False)), day)) \
+        .withColumn("length", day - F.max("begins").over(by_date.rowsBetween(Window.unboundedPreceding, 0)) + 1)
 
     def longest(which):
         return F.coalesce(F.max(F.when(which, F.col("length"))), F.lit(0)).cast("int")
-    return days.groupBy(*year).agg(
+    return days.groupBy(*keys, year.alias("year")).agg(
         F.count(F.lit(1)).alias("days"), F.count_if("wet").alias("wet_days"), F.sum("amount").alias("total"), F.max("amount").alias("max_1day"),
-        F.max("five").alias("max_5day"), longest(F.col("wet")).alias("longest_wet"), longest(~F.col("wet")).alias("longest_dry"))
+        F.max("five").alias("max_5day"), longest(F.col("wet")).alias("longest_wet"), longest(~F.col("wet")).alias("longest_dry")).drop(SERIES)

@@ -6,7 +6,7 @@ import os
 import re
 
 from canicula.operators.events import Percentiles, hot_days, number_runs
-from canicula.plans import changes, ingest, quality
+from canicula.plans import changes, climatology, ingest, quality
 from canicula.sources.observations import SERIES_KEYS, daily_values
 from canicula.sources.sinks import new_run_path
 from canicula.sources.tables import TMAX_SCHEMA
@@ -64,3 +64,13 @@ def test_changed_event_days_are_found_in_one_move(spark):
     changed = changes.event_day_changes(days(spark), "trefhtmx", dt.datetime(2019, 1, 1), 0.5, 1)
     assert moves(changed) == 1
     assert {r.change for r in changed.collect()} == {"added"}
+
+
+def test_precipitation_indices_sort_a_series_once(spark):
+    run = new_run_path(spark, "rain")
+    days(spark, "prect").write.parquet(f"{run}/precip_daily.parquet")
+    indices = climatology.yearly_precip_indices(spark, run)
+    assert moves(indices) == 1
+    # Rain on all days but each ninth value, so spells end on those days and at New Year.
+    assert {(r.year, r.days) for r in indices.collect()} == {(2010, 12), (2011, 28)}
+    assert indices._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
