@@ -8,6 +8,7 @@ from canicula.functions.columns import (
     in_period,
     parse_time_text,
     percentile_label,
+    percentile_of,
     period_label,
     tidy_probability,
     zoneless,
@@ -15,6 +16,6 @@ from canicula.functions.columns import (
 
 __all__ = [
     "CUBE_FILL_VALUE", "FILL_VALUE_FLOOR", "clean_value", "day_number",
-    "in_period", "parse_time_text", "percentile_label", "period_label",
+    "in_period", "parse_time_text", "percentile_label", "percentile_of", "period_label",
     "tidy_probability", "zoneless",
 ]

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from canicula.functions import day_number
+from canicula.functions import day_number, percentile_of
 from canicula.operators.events import number_runs
 from canicula.plans.extremes import observed
 from canicula.sources.observations import SERIES, SERIES_KEYS, gathered
@@ -26,18 +26,22 @@ def calendar_day_warm_spells(spark: SparkSession, data_dir: str, p: float = 0.9,
     """
     leap_day = (F.month("date") == 2) & (F.dayofmonth("date") == 29)
     daily = observed(spark, data_dir, "trefhtmx").where(~leap_day)
-    place = F.pmod(day_number("date", "noleap") - 1, F.lit(365))
+    # All years' days on one calendar day share a row, and so one percentile.
+    keys, place = gathered(daily, K), F.col("place")
+    places = daily.groupBy(*keys, F.pmod(day_number("date", "noleap") - 1, F.lit(365)).alias("place")) \
+        .agg(F.collect_list(F.struct("date", "value")).alias("days"))
     # Days next to New Year are also put on its other side, so no range has to wrap.
     shifts = F.array_compact(F.array(F.lit(0), F.when(place < around, 365), F.when(place >= 365 - around, -365)))
-    near = Window.partitionBy(*K).orderBy("place").rangeBetween(-around, around)
-    judged = daily.withColumn("shift", F.explode(shifts)).withColumn("place", place + F.col("shift")) \
-        .withColumn("quant", F.percentile("value", float(p)).over(near))
-    warm = judged.where((F.col("shift") == 0) & (F.col("value") >= F.col("quant")))
-    spells = number_runs(warm, K, calendar="noleap").groupBy(*K, "run_seq").agg(
+    near = Window.partitionBy(*keys).orderBy("place").rangeBetween(-around, around)
+    judged = places.withColumn("shift", F.explode(shifts)).withColumn("place", place + F.col("shift")) \
+        .withColumn("near", F.flatten(F.collect_list(F.col("days")["value"]).over(near))) \
+        .where("shift = 0").withColumn("quant", percentile_of("near", p))
+    warm = judged.select(*keys, "quant", F.inline("days")).where(F.col("value") >= F.col("quant"))
+    spells = number_runs(warm, K, calendar="noleap").groupBy(*keys, "run_seq").agg(
         F.min("date").alias("start_date"), F.max("date").alias("end_date"),
         F.count(F.lit(1)).cast("int").alias("duration"), F.avg("value").alias("mean_value"),
         F.avg(F.col("value") - F.col("quant")).alias("mean_excess"))
-    return spells.where(F.col("duration") >= int(min_duration)).drop("run_seq")
+    return spells.where(F.col("duration") >= int(min_duration)).drop("run_seq", SERIES)
 
 
 def ensemble_return_levels(spark: SparkSession, data_dir: str, return_periods: Sequence[int] = (10, 50)) -> DataFrame:

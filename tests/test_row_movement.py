@@ -5,6 +5,9 @@ import glob
 import os
 import re
 
+from pyspark.sql import functions as F
+
+from canicula.functions import percentile_of
 from canicula.operators.events import Percentiles, hot_days, number_runs
 from canicula.plans import changes, climatology, ingest, quality
 from canicula.sources.observations import SERIES_KEYS, daily_values
@@ -71,6 +74,19 @@ def test_precipitation_indices_sort_a_series_once(spark):
     days(spark, "prect").write.parquet(f"{run}/precip_daily.parquet")
     indices = climatology.yearly_precip_indices(spark, run)
     assert moves(indices) == 1
+    assert indices._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
     # Rain on all days but each ninth value, so spells end on those days and at New Year.
     assert {(r.year, r.days) for r in indices.collect()} == {(2010, 12), (2011, 28)}
-    assert indices._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_percentile_of_an_array(spark):
+    values = spark.range(2, 30).select((F.col("id") * 7 % 11).cast("double").alias("v"))
+    for p in (0.0, 0.3, 0.9, 1.0):
+        row = values.agg(F.percentile("v", p).alias("a"), percentile_of(F.collect_list("v"), p).alias("b")).first()
+        assert row.a == row.b
+
+
+def test_warm_spells_take_one_move(spark):
+    run = new_run_path(spark, "warm")
+    days(spark).write.parquet(f"{run}/tmax_daily.parquet")
+    assert moves(climatology.calendar_day_warm_spells(spark, run)) == 1
