@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from canicula.functions import percentile_of
 from canicula.operators.events import Percentiles, hot_days, number_runs
 from canicula.plans import changes, climatology, ingest, quality
-from canicula.sources.observations import SERIES_KEYS, daily_values
+from canicula.plans.shared_runs import PERCENTILE, Slot, hot_days_of_slots
+from canicula.sources.observations import SERIES_KEYS, Period, daily_values
 from canicula.sources.sinks import new_run_path
 from canicula.sources.tables import TMAX_SCHEMA
 
@@ -90,3 +91,8 @@ def test_warm_spells_take_one_move(spark):
     run = new_run_path(spark, "warm")
     days(spark).write.parquet(f"{run}/tmax_daily.parquet")
     assert moves(climatology.calendar_day_warm_spells(spark, run)) == 1
+
+
+def test_thresholds_of_configurations_take_one_move(spark):
+    slots = [Slot(Period(2010, year), False, PERCENTILE, 0.5, 3, True) for year in (2010, 2011)]
+    assert moves(hot_days_of_slots(daily_values(days(spark), "trefhtmx"), slots, None)) == 1
