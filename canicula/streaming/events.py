@@ -42,7 +42,6 @@ def start_event_stream(spark: SparkSession, source_dir: str, clean_path: str, ev
               .parquet(source_dir))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         upsert_batch(spark, batch, "trefhtmx", clean_path, quarantine_path, batch_id, any_date=True, by_date=True)
         touched, attempt = touched_partitions(batch), uuid.uuid4().hex
         daily = read_partitions(spark, clean_path, "trefhtmx", touched).withColumnRenamed("trefhtmx", "value")
@@ -50,7 +49,6 @@ def start_event_stream(spark: SparkSession, source_dir: str, clean_path: str, ev
         clustered(runs, ["member_id"]).write.mode("append").partitionBy("member_id").parquet(f"{events_path}/runs")
         spark.createDataFrame([(*pair, int(batch_id), attempt) for pair in touched], LOG).coalesce(1) \
             .write.mode("append").parquet(f"{events_path}/log")
-        batch.unpersist()
 
     query = (stream.writeStream.foreachBatch(handle)
              .option("checkpointLocation", checkpoint_location)
