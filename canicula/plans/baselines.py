@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from canicula.functions import period_label
 from canicula.operators.ranks import pool_percentiles
 from canicula.plans.thresholds import both_variables
-from canicula.sources.observations import SERIES_KEYS
-from canicula.sources.sinks import Workspace, clustered
+from canicula.sources.observations import SERIES, SERIES_KEYS, gathered, with_series
+from canicula.sources.sinks import Workspace
 from canicula.sources.tables import read_observations, read_table
 
 K = list(SERIES_KEYS)
@@ -32,13 +32,21 @@ def pooled_thresholds(spark: SparkSession, data_dir: str, probabilities: Sequenc
 SKETCH_SIZE = 1024
 
 
-def store_yearly_summaries(daily: DataFrame, workspace: Workspace, name: str = "yearly_summaries") -> DataFrame:
+def store_yearly_summaries(daily: DataFrame, workspace: Workspace, name: str = "yearly_summaries",
+                           buckets: int | None = None) -> DataFrame:
     """One row per variable, member, cell and year: the number of values and a
-    quantile sketch of them, which merges with those of other years."""
+    quantile sketch of them, which merges with those of other years.
+
+    Stored in buckets by series, as daily values are gathered, so that neither
+    writing nor merging moves a sketch.  ``buckets`` should grow with the table;
+    it defaults to the session's shuffle partitions.
+    """
     table = f"`{workspace.database}`.`{name}`"
-    yearly = daily.groupBy("event_kind", *K, F.year("date").alias("year")).agg(
-        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch"))
-    clustered(yearly, ["event_kind", "year"]).write.partitionBy("event_kind", "year").saveAsTable(table)
+    count = buckets or int(workspace.spark.conf.get("spark.sql.shuffle.partitions"))
+    days = daily if SERIES in daily.columns else with_series(daily)
+    days.groupBy(*gathered(days, ["event_kind", *K]), F.year("date").alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("value", SKETCH_SIZE).alias("sketch")) \
+        .write.bucketBy(count, SERIES).saveAsTable(table)
     return workspace.spark.table(table)
 
 
@@ -50,7 +58,7 @@ def thresholds_from_summaries(summaries: DataFrame, periods: Sequence[tuple[int,
     years = [y for a, b in periods for y in (a, b)]
     merged = summaries.where(F.col("year").between(min(years), max(years))) \
         .withColumn("percentile_period", F.explode(inside)) \
-        .groupBy("event_kind", *K, "percentile_period").agg(
+        .groupBy(*gathered(summaries, ["event_kind", *K]), "percentile_period").agg(
             F.sum("n").alias("n"), F.kll_merge_agg_double("sketch", SKETCH_SIZE).alias("sketch"))
     levels = F.array(*[F.lit(float(p)) for p in probabilities])
     quants = F.arrays_zip(levels.alias("percentile"), F.kll_sketch_get_quantile_double("sketch", levels).alias("quant"))

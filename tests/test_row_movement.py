@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from canicula.functions import percentile_of
 from canicula.operators.events import Percentiles, hot_days, number_runs
-from canicula.plans import changes, climatology, ingest, quality
+from canicula.plans import baselines, changes, climatology, ingest, quality
 from canicula.plans.shared_runs import PERCENTILE, Slot, hot_days_of_slots
 from canicula.sources.observations import SERIES_KEYS, Period, daily_values
-from canicula.sources.sinks import new_run_path
+from canicula.sources.sinks import Workspace, new_run_path
 from canicula.sources.tables import TMAX_SCHEMA
 
 
@@ -96,3 +96,10 @@ def test_warm_spells_take_one_move(spark):
 def test_thresholds_of_configurations_take_one_move(spark):
     slots = [Slot(Period(2010, year), False, PERCENTILE, 0.5, 3, True) for year in (2010, 2011)]
     assert moves(hot_days_of_slots(daily_values(days(spark), "trefhtmx"), slots, None)) == 1
+
+
+def test_yearly_summaries_merge_where_they_lie(spark):
+    summaries = baselines.store_yearly_summaries(daily_values(days(spark), "trefhtmx", kind="trefhtmx"), Workspace.fresh(spark))
+    found = baselines.thresholds_from_summaries(summaries, [(2010, 2011)], [0.5])
+    assert moves(found) == 0
+    assert [(r.n, r.quant) for r in found.collect()] == [(40, 3.0)] * 4  # 20 of 40 values are 3 at most
