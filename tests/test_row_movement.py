@@ -98,6 +98,11 @@ def test_thresholds_of_configurations_take_one_move(spark):
     assert moves(hot_days_of_slots(daily_values(days(spark), "trefhtmx"), slots, None)) == 1
 
 
+def test_dates_do_not_move_beside_times(spark):
+    plan = daily_values(days(spark), "trefhtmx")._jdf.queryExecution().optimizedPlan().toString()
+    assert "date#" in plan and "date#" not in plan.split("RepartitionByExpression")[1]
+
+
 def test_yearly_summaries_merge_where_they_lie(spark):
     summaries = baselines.store_yearly_summaries(daily_values(days(spark), "trefhtmx", kind="trefhtmx"), Workspace.fresh(spark))
     found = baselines.thresholds_from_summaries(summaries, [(2010, 2011)], [0.5])
