@@ -8,7 +8,7 @@ import re
 from pyspark.sql import functions as F
 
 from canicula.functions import percentile_of
-from canicula.operators.events import Percentiles, hot_days, number_runs
+from canicula.operators.events import FixedThresholds, Percentiles, hot_days, number_runs
 from canicula.plans import baselines, changes, climatology, ingest, quality
 from canicula.plans.shared_runs import PERCENTILE, Slot, hot_days_of_slots
 from canicula.sources.observations import SERIES_KEYS, Period, daily_values
@@ -103,6 +103,14 @@ def test_dates_do_not_move_beside_times(spark):
     assert "date#" in plan and "date#" not in plan.split("RepartitionByExpression")[1]
 
 
+def test_days_below_every_threshold_make_no_pairs(spark):
+    hot = hot_days(daily_values(days(spark), "trefhtmx"), SERIES_KEYS, FixedThresholds((8.0, 3.0, 7.0)))
+    assert "array_min" in hot_days(daily_values(days(spark), "trefhtmx"), SERIES_KEYS, Percentiles((0.5, 0.9))) \
+        ._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.value, r.ci, r.quant) for r in hot.collect()} == {
+        (float(v), ci, q) for v in range(9) for ci, q in enumerate((8.0, 3.0, 7.0)) if v >= q}
+
+
 def test_yearly_summaries_merge_where_they_lie(spark):
     summaries = baselines.store_yearly_summaries(daily_values(days(spark), "trefhtmx", kind="trefhtmx"), Workspace.fresh(spark))
     found = baselines.thresholds_from_summaries(summaries, [(2010, 2011)], [0.5])
