@@ -30,6 +30,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SLICE_BYTES = 32 << 20
 LOOKED_UP = 256
+LINES_AT_ONCE = 32
+WORDS_AT_ONCE = 1 << 18
 COLUMNS = "shard int, doc_id long, before long, n_tokens long, ids array<int>"
 FILE_OPTIONS = {
     "compression": "zstd",
@@ -80,7 +82,8 @@ class WordTokenizer:
         cuts = pa.array(np.append(np.arange(0, len(order), LOOKED_UP), len(order)), pa.int64())
         lines = pc.binary_join(pa.LargeListArray.from_arrays(cuts, texts), pa.scalar(" ", texts.type)).to_pylist()
         lines = [line if line.isascii() and line.islower() else line.translate(self.spelling) for line in lines]
-        found = [np.array(e.ids, np.int32) for e in self.pieces.encode_batch_fast(lines, add_special_tokens=False)]
+        found = [np.array(e.ids, np.int32) for k in range(0, len(lines), LINES_AT_ONCE)
+                 for e in self.pieces.encode_batch_fast(lines[k:k + LINES_AT_ONCE], add_special_tokens=False)]
         ids = np.concatenate([*found, np.zeros(0, np.int32)])
         ends = np.flatnonzero(self.ends_word[ids]) + 1
         if len(ends) != len(order):
@@ -107,12 +110,18 @@ class WordTokenizer:
             stems, tails = pc.if_else(joined, words.dictionary, stems), pc.if_else(joined, "", tails)
         both = pa.concat_arrays([stems, tails]).dictionary_encode()
         ids, sizes = self._look_up(both.dictionary)
-        half, word = both.indices.to_numpy(), words.indices.to_numpy()
-        spoken = np.stack([half[:len(stems)][word], half[len(stems):][word]], axis=1).ravel()
-        ids, counts = _gather(ids, sizes, spoken)
-        offsets = lists.offsets.to_numpy()
-        bounds = np.append(0, np.cumsum(counts))[2 * (offsets - offsets[0])]
-        return np.insert(ids, bounds[1:], end_id).astype(np.int32), bounds + np.arange(len(bounds))
+        halves, word = both.indices.to_numpy().reshape(2, -1).T, words.indices.to_numpy()
+        offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
+        # Spelling words out takes many times their space, so few texts are spelled out at a time.
+        found, lengths, first = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)], 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + WORDS_AT_ONCE, side="right")) - 1)
+            part, counts = _gather(ids, sizes, halves[word[offsets[first]:offsets[last]]].ravel())
+            bounds = np.append(0, np.cumsum(counts))[2 * (offsets[first:last + 1] - offsets[first])]
+            found.append(np.insert(part, bounds[1:], end_id))
+            lengths.append(np.diff(bounds) + 1)
+            first = last
+        return np.concatenate(found), np.cumsum(np.concatenate(lengths))
 
 
 def _gather(ids: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +131,18 @@ def _gather(ids: np.ndarray, sizes: np.ndarray, order: np.ndarray) -> tuple[np.n
     return ids[np.arange(counts.sum()) + np.repeat(shift, counts)], counts
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
-    tokenizer, shard, before = WordTokenizer(definition), TaskContext.get().partitionId(), 0
+def _tokenizer(held: dict) -> WordTokenizer:
+    """The tokenizer of a worker process, made by its first task and kept beside its definition.
+
+    A worker runs many tasks, and tokenizers do not give back all of their memory.
+    """
+    if "tokenizer" not in held:
+        held["tokenizer"] = WordTokenizer(held["definition"])
+    return held["tokenizer"]
+
+
+def _encode(batches: Iterator[pa.RecordBatch], held: dict, end_id: int) -> Iterator[pa.RecordBatch]:
+    tokenizer, shard, before = _tokenizer(held), TaskContext.get().partitionId(), 0
     for batch in batches:
         sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False))
         first = 0
@@ -148,7 +167,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     contents go to the executors.
     """
     with open(tokenizer_file, encoding="utf-8") as f:
-        definition = documents.sparkSession.sparkContext.broadcast(f.read())
+        definition = documents.sparkSession.sparkContext.broadcast({"definition": f.read()})
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = ["doc_id", F.xxhash64("text")]
     documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text") \

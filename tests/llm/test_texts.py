@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from hashlib import sha256
 from zlib import crc32
@@ -162,6 +163,19 @@ def test_words_looked_up_apart_encode_as_whole_texts():
         assert ids[starts[k]:starts[k + 1]].tolist() == plain.encode(text, add_special_tokens=False).ids + [1], (k, text)
 
 
+def test_words_are_spelled_out_in_little_memory():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as f:
+        held = {"definition": f.read()}
+    tokenizer, texts = token_files._tokenizer(held), pa.array(["some words, again. " * 500] * 1500)
+    assert token_files._tokenizer(held) is tokenizer  # one for all tasks of a worker
+    tracemalloc.start()
+    ids, starts = tokenizer.encode(texts, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids) == starts[-1] and len(set(np.diff(starts))) == 1
+    assert peak < 5 * ids.nbytes
+
+
 def test_fewest_links_join_the_same_nodes():
     r = np.random.default_rng(1)
     for count in (0, 1, 5, 60, 400):
