@@ -12,7 +12,10 @@ each document is indexed by hashes of what it holds in single segments.
 * An empty segment says nothing; where one would be used, the set is indexed once
   more under another hashing.
 
-Documents that share an entry are candidates.  Large groups of candidates are split
+Documents that share an entry are candidates.  Long ones also share entries by
+chance, more often the larger the corpus is.  So each has a profile: how many of its
+shingles fall in each of some hundred slots.  Where two profiles differ by more than
+similar sets can, the pair is no candidate.  Only texts of candidates move.  Large groups of candidates are split
 by the rarest elements of their sets.  Then they are compared exactly, group by
 group: chosen leaders with all others, until only one component per group is left
 that was not compared in full.  No pair that could join two components is skipped,
@@ -45,12 +48,17 @@ FIRST_LEADERS = 16
 LEADER_GROWTH = 64
 LEADER_BYTES = 16 << 20
 SALT_ROWS = 1024
+PROFILED_FROM = 400
+PAIRED_UP_TO = 16
+ID_BITS = 1 << 25
+BITMAP_BITS = 1 << 15  # of one bitmap in Spark
 
 _DESCRIBED = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()),
-                        ("slot", pa.int64()), ("seen", pa.int64())])
+                        ("slot", pa.int64()), ("seen", pa.int64()), ("profile", pa.binary())])
 _ENTRIES = pa.schema([("bucket", pa.int64()), ("low", pa.binary()), ("high", pa.binary()), ("place", pa.binary()), ("ids", pa.binary()),
                       ("links", pa.binary())])
 _LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_MATCHES = pa.schema([*_LINKS, ("by_chance", pa.bool_())])
 _PACKED = pa.schema([("bucket", pa.int64()), ("low", pa.binary()), ("high", pa.binary()), ("place", pa.binary()), ("sets", pa.binary())])
 _SHARED = pa.schema([(name, pa.int64()) for name in ("component", "doc_id", "n", "own", "token", "held")])
 _SETS = "doc_id long, component long, shingles binary"
@@ -80,11 +88,30 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
+def profile(tokens: np.ndarray) -> bytes | None:
+    """How many elements of a long set fall in each slot, about eight slots for 64 elements."""
+    if len(tokens) < PROFILED_FROM:
+        return None
+    slots = 1 << (len(tokens) // 8).bit_length()
+    return np.minimum(np.bincount((tokens & np.uint64(slots - 1)).astype(np.int64), minlength=slots), 255).astype(np.uint8).tobytes()
+
+
+def may_be_similar(a: bytes, b: bytes, elements: int) -> bool:
+    """False only for profiles of sets that are not similar; ``elements`` is the sum of their sizes.
+
+    The sets differ in at least as many elements as their slots do.
+    """
+    slots = min(len(a), len(b))
+    a, b = (np.minimum(np.frombuffer(p, np.uint8).reshape(-1, slots).sum(axis=0, dtype=np.int64), 255) for p in (a, b))
+    return int(np.abs(a - b).sum()) * (100 + PER_CENT) <= elements * (100 - PER_CENT)
+
+
 def index_entries(tokens: np.ndarray, first: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index entries of sets: hashes, and the set that each belongs to.
 
     Any two sets that are similar but not equal share at least one entry.
     ``common`` flags the slots (low bits of a shingle) of frequent shingles.
+    Entries of sets that have a profile are odd, all others even.
     """
     sizes = np.diff(first)
     limits = band_limits(int(sizes.max(initial=0)))
@@ -94,6 +121,10 @@ def index_entries(tokens: np.ndarray, first: np.ndarray, common: np.ndarray) ->
     owner, band = np.append(owner, lower), np.append(band[owner], band[lower] - 1)
     differ = np.array([most_differences(int(top) - 1) for top in limits[1:]] + [0])
     hashes, owners = [], []
+
+    def marked(entries: np.ndarray, bands: np.ndarray) -> np.ndarray:
+        return entries & ~np.uint64(1) | (limits[bands] >= PROFILED_FROM).astype(np.uint64)
+
     for depth in range(REHASHED + 1):
         if not len(owner):
             break
@@ -120,10 +151,11 @@ def index_entries(tokens: np.ndarray, first: np.ndarray, common: np.ndarray) ->
         empty[entry[without & (held[segment] == 1)]] = True
         used &= held > 0
         without &= held[segment] > 1
-        hashes += [mix(content[used] ^ name[used]), mix((content[segment] - spread)[without] ^ name[segment][without])]
+        hashes += [marked(mix(content[used] ^ name[used]), band[of[used]]),
+                   marked(mix((content[segment] - spread)[without] ^ name[segment][without]), band[entry[without]])]
         owners += [owner[of[used]], owner[entry[without]]]
         if depth == REHASHED:
-            hashes.append(mix(band[empty].astype(np.uint64)))
+            hashes.append(marked(mix(band[empty].astype(np.uint64)), band[empty]))
             owners.append(owner[empty])
         owner, band = owner[empty], band[empty]
     return np.concatenate([*hashes, np.zeros(0, np.uint64)]), np.concatenate([*owners, np.zeros(0, np.int64)])
@@ -146,24 +178,44 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             seen += np.bincount((tokens[np.repeat(new, np.diff(first))] & np.uint64(SLOTS - 1)).astype(np.int64), minlength=SLOTS)
             none = pa.nulls(len(a), pa.int64())
             yield pa.RecordBatch.from_arrays([ids.slice(row, len(a)), pa.array(np.diff(first)), pa.array(a.view(np.int64)),
-                                              pa.array(b.view(np.int64)), none, none], schema=_DESCRIBED)
+                                              pa.array(b.view(np.int64)), none, none,
+                                              pa.array([profile(tokens[i:j]) for i, j in zip(first, first[1:])], pa.binary())], schema=_DESCRIBED)
     slots = np.flatnonzero(seen >= 8 * (seen.mean() + 1))
     none = pa.nulls(len(slots), pa.int64())
-    yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(slots), pa.array(seen[slots])], schema=_DESCRIBED)
+    yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array(slots), pa.array(seen[slots]),
+                                      pa.nulls(len(slots), pa.binary())], schema=_DESCRIBED)
+
 
+def _links_to_first(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For hashes in ascending order: which rows stand for all with their hash,
+    distinct links from the other rows' ids to the first, and which rows may share
+    their hash by chance.  These are few to a hash, have profiles, and are not linked.
 
-def _links_to_first(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For hashes in ascending order: which rows are the first with theirs, and
-    distinct links from the other rows' ids to those."""
-    head = np.append(True, hashes[1:] != hashes[:-1]) if len(hashes) else np.zeros(0, dtype=bool)
-    leader = ids[np.maximum.accumulate(np.where(head, np.arange(len(ids)), 0))] if len(ids) else ids
-    links = np.stack([ids, leader], axis=1)[~head & (ids != leader)]
-    return head, np.unique(links, axis=0) if len(links) else links
+    Where many with profiles share a hash, enough of them stand for it to be many again.
+    """
+    heads = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[:len(hashes)])
+    sharing, profiled = np.diff(np.append(heads, len(hashes))), hashes & np.uint64(1) == 1
+    turn, leader = np.arange(len(hashes)) - np.repeat(heads, sharing), np.repeat(ids[heads], sharing)
+    by_chance = profiled & np.repeat(sharing <= PAIRED_UP_TO, sharing)
+    links = np.stack([ids, leader], axis=1)[~by_chance & (ids != leader)]
+    return turn <= np.where(profiled, PAIRED_UP_TO, 0), np.unique(links, axis=0) if len(links) else links, by_chance
+
+
+def _pairs(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Distinct pairs of ids that share a hash; hashes are in ascending order."""
+    pairs = [np.zeros((0, 2), np.int64)]
+    for k in range(1, PAIRED_UP_TO):
+        same = hashes[k:] == hashes[:-k]
+        if not same.any():
+            break
+        pairs.append(np.unique(np.sort(np.stack([ids[k:][same], ids[:-k][same]], axis=1), axis=1), axis=0))
+    pairs = np.unique(np.concatenate(pairs), axis=0)
+    return pairs[pairs[:, 0] != pairs[:, 1]]
 
 
 def _index(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Entries of a task's documents, packed by bucket.  Of documents that share
-    an entry here only the first is passed on; the others are linked to it."""
+    an entry here only the first is passed on, or the first few long ones; the others are linked to it."""
     distinct: set[int] = set()
     for turn, batch in enumerate(batches):
         ids = batch.column("doc_id").to_numpy()
@@ -181,8 +233,8 @@ def _index(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int)
         hashes &= np.uint64((1 << 48) - 1)
         order = np.argsort(hashes, kind="stable")
         hashes, places = hashes[order], places[order]
-        head, links = _links_to_first(hashes, ids[places])
-        hashes, places = hashes[head], places[head]
+        passed, links, _ = _links_to_first(hashes, ids[places])
+        hashes, places = hashes[passed], places[passed]
         bucket = (mix(hashes) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         hashes, places = hashes[order], places[order]
@@ -198,7 +250,7 @@ def _index(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int)
 
 
 def _match(table: pa.Table) -> pa.Table:
-    """Link the documents of one bucket that share an entry."""
+    """Link the documents of one bucket that share an entry; pairs that may do so by chance are flagged."""
     hashes, owners, links = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros((0, 2), np.int64)]
     for row in table.to_pylist():
         links.append(np.frombuffer(row["links"], np.int64).reshape(-1, 2))
@@ -208,8 +260,35 @@ def _match(table: pa.Table) -> pa.Table:
             owners.append(ids[np.frombuffer(row["place"], np.uint16 if len(ids) <= 65535 else np.uint32)])
     hashes, owners = np.concatenate(hashes), np.concatenate(owners)
     order = np.argsort(hashes, kind="stable")
-    found = joined_links(np.concatenate([*links, _links_to_first(hashes[order], owners[order])[1]]))
-    return pa.table([pa.array(found[:, 0]), pa.array(found[:, 1])], schema=_LINKS)
+    hashes, owners = hashes[order], owners[order]
+    _, found, by_chance = _links_to_first(hashes, owners)
+    found, pairs = joined_links(np.concatenate([*links, found])), _pairs(hashes[by_chance], owners[by_chance])
+    both = np.concatenate([found, pairs])
+    return pa.table([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(np.arange(len(both)) >= len(found))], schema=_MATCHES)
+
+
+def _not_by_chance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs whose profiles are as close as those of similar sets."""
+    for batch in batches:
+        profiles = zip(*[batch.column(c).to_pylist() for c in ("profile_a", "profile_b", "n_a", "n_b")])
+        yield batch.select(["a", "b"]).filter(pa.array([may_be_similar(a, b, n + m) for a, b, n, m in profiles], pa.bool_()))
+
+
+def _with_ids_of(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """Texts whose id may be in ``groups``, by a bit table of fixed size; they do not move for it."""
+    place = F.pmod("doc_id", F.lit(ID_BITS))
+    maps = groups.groupBy(F.floor(place / BITMAP_BITS).alias("part")).agg(F.bitmap_construct_agg(F.pmod(place, F.lit(BITMAP_BITS))).alias("bits"))
+    table = np.zeros((ID_BITS // BITMAP_BITS, BITMAP_BITS // 8), np.uint8)
+    for row in maps.collect():  # 4 MB at most
+        table[row.part] = np.frombuffer(row.bits, np.uint8)
+    known = texts.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("doc_id").to_numpy() % ID_BITS
+            yield batch.filter(pa.array(known.value[ids >> 3] >> (ids & 7).astype(np.uint8) & 1 == 1))
+
+    return texts.where("doc_id is not null").mapInArrow(held, texts.schema)
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -393,12 +472,17 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     classes = stored(sets.join(first, same, "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("first_id")), "classes")
 
     flags, buckets = spark.sparkContext.broadcast(common), 1 + shingles // SHINGLES_PER_BUCKET
-    shared = texts.where("doc_id is not null").mapInArrow(lambda batches: _index(batches, flags.value, buckets), ddl(_ENTRIES)) \
-        .groupBy("bucket").applyInArrow(_match, ddl(_LINKS))
+    matches = stored(texts.where("doc_id is not null").mapInArrow(lambda batches: _index(batches, flags.value, buckets), ddl(_ENTRIES))
+                     .groupBy("bucket").applyInArrow(_match, ddl(_MATCHES)), "matches")
+    pairs = matches.where("by_chance").select("a", "b").distinct()
+    for c in "ab":
+        pairs = pairs.join(sets.where("profile is not null").select(
+            F.col("doc_id").alias(c), F.col("n_shingles").alias(f"n_{c}"), F.col("profile").alias(f"profile_{c}")), c)
+    shared = matches.where("not by_chance").select("a", "b").unionByName(pairs.mapInArrow(_not_by_chance, ddl(_LINKS)))
     a, b = (classes.select(F.col("doc_id").alias(c), F.col("first_id").alias(f"first_{c}")) for c in "ab")
     shared = shared.distinct().join(a, "a").join(b, "b").select(F.col("first_a").alias("a"), F.col("first_b").alias("b"))
     groups = connected_components(shared).withColumnRenamed("node", "doc_id")
-    candidates = stored(texts.join(groups, "doc_id").select("doc_id", "component", "text").mapInArrow(_sets, _SETS), "candidates")
+    candidates = stored(_with_ids_of(groups, texts).join(groups, "doc_id").select("doc_id", "component", "text").mapInArrow(_sets, _SETS), "candidates")
     joined = connected_components(_verified(_regrouped(candidates))).withColumnRenamed("node", "first_id")
     return classes.join(joined, "first_id", "left").select("doc_id", "n_shingles", F.coalesce("component", "first_id").alias("component_id"))
 

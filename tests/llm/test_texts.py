@@ -57,6 +57,37 @@ def test_similar_small_sets_share_an_index_entry():
         assert len(one) == len(two) or set(entries[owner == 0]) & set(entries[owner == 1]), size
 
 
+def test_profiles_tell_long_sets_apart_and_keep_all_similar_pairs():
+    r = np.random.default_rng(5)
+    for size in [400, 511, 512, 700, 1023, 1500, 4000, 9000] * 4:
+        one, new = (np.unique(r.integers(0, 1 << 52, size, dtype=np.uint64)) for _ in range(2))
+        differ = len(one) // 9  # as many as similar sets of this size can replace
+        for other in (np.append(one[differ:], new[:differ]), one[:-(-len(one) * 4 // 5)]):
+            a, b = near_duplicates.profile(one), near_duplicates.profile(other)
+            assert b is None or near_duplicates.may_be_similar(a, b, len(one) + len(other)), size
+        assert not near_duplicates.may_be_similar(near_duplicates.profile(one), near_duplicates.profile(new), len(one) + len(new)), size
+
+
+def test_long_sets_sharing_an_entry_are_pairs_if_few_and_linked_if_many():
+    few, ids = np.array([7, 7, 7, 9], np.uint64), np.array([4, 2, 3, 1])
+    passed, links, by_chance = near_duplicates._links_to_first(few, ids)
+    assert passed.all() and by_chance.all() and not len(links)
+    assert near_duplicates._pairs(few, ids).tolist() == [[2, 3], [2, 4], [3, 4]]
+    many = np.arange(near_duplicates.PAIRED_UP_TO * 2)
+    passed, links, _ = near_duplicates._links_to_first(np.full(len(many), 7, np.uint64), many)
+    assert links.tolist() == [[k, 0] for k in many[1:]] and passed.sum() < len(many)
+    again = np.append(many[passed], 99)  # with one of another task
+    _, links, by_chance = near_duplicates._links_to_first(np.full(len(again), 7, np.uint64), again)
+    assert [99, 0] in links.tolist() and not by_chance.any()
+
+
+def test_only_texts_of_given_ids_are_kept(spark):
+    ids = [-5, 0, 3, 40_000, near_duplicates.ID_BITS - 1, 1 << 40]
+    texts = spark.createDataFrame([(i, str(i)) for k in ids for i in (k, k + 1)] + [(None, "none")], "doc_id long, text string")
+    kept = near_duplicates._with_ids_of(spark.createDataFrame([(i,) for i in ids], "doc_id long"), texts)
+    assert sorted({r.doc_id for r in kept.collect()}) == sorted({*ids, near_duplicates.ID_BITS})  # the last shares its bit with 0
+
+
 def test_large_groups_split_without_losing_a_similar_pair(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "LEADER_BYTES", 1)
     r = np.random.default_rng(8)
