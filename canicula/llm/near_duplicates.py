@@ -201,16 +201,17 @@ def _links_to_first(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np
     return turn <= np.where(profiled, PAIRED_UP_TO, 0), np.unique(links, axis=0) if len(links) else links, by_chance
 
 
-def _pairs(hashes: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Distinct pairs of ids that share a hash; hashes are in ascending order."""
-    pairs = [np.zeros((0, 2), np.int64)]
+def _pairs(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs of ids that share a hash, and how many they share; hashes are in ascending order."""
+    pairs, counts = [np.zeros((0, 2), np.int64)], [np.zeros(0, np.int64)]
     for k in range(1, PAIRED_UP_TO):
-        same = hashes[k:] == hashes[:-k]
-        if not same.any():
-            break
-        pairs.append(np.unique(np.sort(np.stack([ids[k:][same], ids[:-k][same]], axis=1), axis=1), axis=0))
-    pairs = np.unique(np.concatenate(pairs), axis=0)
-    return pairs[pairs[:, 0] != pairs[:, 1]]
+        same = (hashes[k:] == hashes[:-k]) & (ids[k:] != ids[:-k])
+        if same.any():
+            found, times = np.unique(np.sort(np.stack([ids[k:][same], ids[:-k][same]], axis=1), axis=1), axis=0, return_counts=True)
+            pairs.append(found)
+            counts.append(times)
+    pairs, place = np.unique(np.concatenate(pairs), axis=0, return_inverse=True)
+    return pairs, np.bincount(place.reshape(-1), np.concatenate(counts), len(pairs)).astype(np.int64)
 
 
 def _index(batches: Iterator[pa.RecordBatch], common: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -262,8 +263,10 @@ def _match(table: pa.Table) -> pa.Table:
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], owners[order]
     _, found, by_chance = _links_to_first(hashes, owners)
-    found, pairs = joined_links(np.concatenate([*links, found])), _pairs(hashes[by_chance], owners[by_chance])
-    both = np.concatenate([found, pairs])
+    pairs, shared = _pairs(hashes[by_chance], owners[by_chance])
+    # Pairs that share several entries are hardly there by chance; linked, a group of them takes few rows.
+    found = joined_links(np.concatenate([*links, found, pairs[shared > 1]]))
+    both = np.concatenate([found, pairs[shared == 1]])
     return pa.table([pa.array(both[:, 0]), pa.array(both[:, 1]), pa.array(np.arange(len(both)) >= len(found))], schema=_MATCHES)
 
 

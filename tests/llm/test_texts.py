@@ -72,7 +72,8 @@ def test_long_sets_sharing_an_entry_are_pairs_if_few_and_linked_if_many():
     few, ids = np.array([7, 7, 7, 9], np.uint64), np.array([4, 2, 3, 1])
     passed, links, by_chance = near_duplicates._links_to_first(few, ids)
     assert passed.all() and by_chance.all() and not len(links)
-    assert near_duplicates._pairs(few, ids).tolist() == [[2, 3], [2, 4], [3, 4]]
+    pairs, shared = near_duplicates._pairs(np.append(few, np.array([11, 11], np.uint64)), np.append(ids, [2, 4]))
+    assert pairs.tolist() == [[2, 3], [2, 4], [3, 4]] and shared.tolist() == [1, 2, 1]
     many = np.arange(near_duplicates.PAIRED_UP_TO * 2)
     passed, links, _ = near_duplicates._links_to_first(np.full(len(many), 7, np.uint64), many)
     assert links.tolist() == [[k, 0] for k in many[1:]] and passed.sum() < len(many)
